@@ -127,3 +127,18 @@ def season_year_map(spark: SparkSession, root: str) -> DataFrame:
 def approx_innings_runs_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of innings runs per season year."""
     return cricket.innings_runs_quantiles(*_inputs(spark, root))
+
+
+def season_report_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write most sixes, most fours, most wickets and fastest centuries as header CSV,
+    one folder per report and season (``<out>/<report>/year=<yyyy>``), replacing only
+    the seasons present; return all their rows tagged with the report name."""
+    from scorebook.session import new_work_dir
+    from scorebook.sources.sinks import write_season_reports
+
+    d, m = _inputs(spark, root)
+    reports = cricket.season_reports(d, m, read_table(spark, root, "teams"))
+    out = out or new_work_dir(spark, "season_reports")
+    for name, report in reports.items():
+        write_season_reports(report, out, name)
+    return cricket.tagged_reports(reports)
