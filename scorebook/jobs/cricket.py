@@ -71,14 +71,17 @@ def batter_ball_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_sixes(spark: SparkSession, root: str) -> DataFrame:
+    """Batters ranked by sixes in each season year."""
     return cricket.most_sixes(*_inputs(spark, root))
 
 
 def most_fours(spark: SparkSession, root: str) -> DataFrame:
+    """Batters ranked by fours in each season year."""
     return cricket.most_fours(*_inputs(spark, root))
 
 
 def most_wickets(spark: SparkSession, root: str) -> DataFrame:
+    """Bowlers ranked by credited wickets in each season year."""
     return cricket.most_wickets(*_inputs(spark, root))
 
 

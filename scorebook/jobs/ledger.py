@@ -15,11 +15,11 @@ from scorebook.plans.posting import ledger_after_posting as post_beside
 from scorebook.schemas import ACCOUNTS_TABLE, LEDGER_TABLE, SOURCE_SYSTEMS_TABLE
 from scorebook.session import new_work_dir
 from scorebook.sources.keyed import KeyedTable
-from scorebook.sources.tables import read_table
+from scorebook.sources.tables import read_table, spread
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "sales_feed")
+    return spread(read_table(spark, root, "sales_feed"))
 
 
 def sales_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -69,64 +69,79 @@ def posting_rule_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def voucher_code_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct sale id with its ten-character MD5 voucher hash."""
     return R.voucher_hashes(_feed(spark, root))
 
 
 def reject_counts_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed rows per arrived file and reason."""
     return R.reject_counts_by_file(_feed(spark, root))
 
 
 def posting_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrived file: input, valid and rejected rows, entries and posted amount."""
     return R.posting_reconciliation(_feed(spark, root))
 
 
 def sales_totals_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Valid sales per voucher code: count and amount, VAT and excise totals."""
     return R.sales_totals_by_code(_feed(spark, root))
 
 
 def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sale ids that arrive in more than one feed row."""
     return R.duplicate_sales(_feed(spark, root))
 
 
 def backdated_sales(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Feed rows that arrived ``days`` (30) or more after their sale date."""
     return R.backdated_sales(_feed(spark, root), days)
 
 
 def unsupported_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arrived files the posting job cannot read, with row counts."""
     return R.unsupported_files(_feed(spark, root))
 
 
 def approx_sale_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale amounts per arrival month."""
     return R.sale_amount_percentiles(_feed(spark, root))
 
 
 def approx_daily_distinct_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and approximate distinct voucher codes per arrival day."""
     return R.daily_distinct_codes(_feed(spark, root))
 
 
 def ledger_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries with account name and type and the sending system's name."""
     return R.ledger_enriched(
         read_table(spark, root, "ledger"), read_table(spark, root, "accounts"), read_table(spark, root, "source_systems")
     )
 
 
 def ledger_account_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Entries, posted total and null amounts per ledger account."""
     return R.account_balances(read_table(spark, root, "ledger"), read_table(spark, root, "accounts"))
 
 
 def ledger_monthly_account_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Posted entries and total per calendar month and account."""
     return R.monthly_account_totals(read_table(spark, root, "ledger"))
 
 
 def ledger_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales posted, entries and total per day and source system."""
     return R.daily_totals(read_table(spark, root, "ledger"))
 
 
 def ledger_id_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of missing ledger ids between the lowest and the highest."""
     return R.id_gaps(read_table(spark, root, "ledger"))
 
 
 def reposted_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Source transactions that hold more than three ledger entries."""
     return R.reposted_sales(read_table(spark, root, "ledger"))
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,13 +57,19 @@ def number_rows(
     by = list(by)
     sort_exprs = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(o) for o in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input in a job of its own; keep the input
+    # so the sampling pass and the staging write do not both recompute it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *sort_exprs)
+        source.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn(_RID, F.monotonically_increasing_id())
     )
     staged_path = new_work_dir(spark, "numbering")
-    ranged.write.parquet(staged_path)
+    try:
+        ranged.write.parquet(staged_path)
+    finally:
+        source.unpersist()
     staged = spark.read.parquet(staged_path)
     staged = staged.withColumn(_PID, F.shiftright(F.col(_RID), _LOCAL_BITS)).withColumn(
         _LOCAL, F.col(_RID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
