@@ -18,8 +18,11 @@ from scorebook.sources.keyed import KeyedTable
 from scorebook.sources.tables import read_table, spread
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "sales_feed"))
+def _feed(spark: SparkSession, root: str, spread_scan: bool = False) -> DataFrame:
+    """The sales feed; ``spread_scan`` for the posting jobs, whose per-row work
+    (expansion, numbering) outweighs a shuffle of a scan that reads as one task."""
+    feed = read_table(spark, root, "sales_feed")
+    return spread(feed) if spread_scan else feed
 
 
 def sales_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +49,7 @@ def post_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The whole feed posted as one batch, numbered after the ledger's highest id."""
     accounts = read_table(spark, root, "accounts")
     start = L.high_water_mark(read_table(spark, root, "ledger"))
-    entries, _ = L.post(_feed(spark, root), L.posting_accounts(accounts), start)
+    entries, _ = L.post(_feed(spark, root, spread_scan=True), L.posting_accounts(accounts), start)
     return entries
 
 
@@ -54,7 +57,7 @@ def ledger_after_posting(spark: SparkSession, root: str, out: str | None = None)
     """The ledger as stored after posting the whole feed once as a new batch."""
     batches = out or new_work_dir(spark, "ledger_batches")
     return post_beside(
-        read_table(spark, root, "ledger"), _feed(spark, root), read_table(spark, root, "accounts"), batches
+        read_table(spark, root, "ledger"), _feed(spark, root, spread_scan=True), read_table(spark, root, "accounts"), batches
     )
 
 

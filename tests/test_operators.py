@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ def _numbering_input(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "g string, v int, id int")
 
 
-def test_number_rows_matches_row_number(spark):
+@pytest.mark.parametrize("small_rows", [0, 1_000_000])
+def test_number_rows_matches_row_number(spark, small_rows):
     df = _numbering_input(spark)
-    got = number_rows(df, [F.col("v").desc_nulls_last(), "id"], by=["g"], start=0, partitions=7)
+    got = number_rows(df, [F.col("v").desc_nulls_last(), "id"], by=["g"], start=0, partitions=7, small_rows=small_rows)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "id")
     want = df.withColumn("pos", F.row_number().over(w))
     assert sorted(map(tuple, got.select("g", "id", "pos").collect())) == sorted(
@@ -30,10 +33,11 @@ def test_number_rows_matches_row_number(spark):
     )
 
 
-def test_number_rows_global_is_gap_free_and_independent_of_partitioning(spark):
+@pytest.mark.parametrize("small_rows", [0, 1_000_000])
+def test_number_rows_global_is_gap_free_and_independent_of_partitioning(spark, small_rows):
     df = _numbering_input(spark, n=2000, seed=3)
-    a = number_rows(df, ["v", "id"], start=100, partitions=5)
-    b = number_rows(df.repartition(13), ["v", "id"], start=100, partitions=11)
+    a = number_rows(df, ["v", "id"], start=100, partitions=5, small_rows=small_rows)
+    b = number_rows(df.repartition(13), ["v", "id"], start=100, partitions=11, small_rows=small_rows)
     ids = sorted(r.pos for r in a.collect())
     assert ids == list(range(101, 2101))
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
