@@ -59,3 +59,14 @@ def test_voucher_hash_and_file_rules(spark):
     assert detect_format("a/B.Avro") == "avro"
     with pytest.raises(ValueError):
         detect_format("a/b.json")
+
+
+def test_set_difference_operator_agrees_with_invalid_distinct(spark):
+    from scorebook.operators.setops import rejected_rows
+
+    _, sales, _ = golden.ledger_frames(spark)
+    valid = sales.filter(L.is_valid_sale())
+    merged = sorted(map(tuple, rejected_rows(sales, valid).collect()), key=str)
+    assert merged == sorted(map(tuple, L.invalid_distinct(sales).collect()), key=str)
+    kept_all = rejected_rows(sales, valid, distinct=False)
+    assert sorted(r.trn_ref_id for r in kept_all.collect()) == ["T3", "T4", "T4", "T5"]
