@@ -18,10 +18,12 @@ and a window partitioned by a hot key moves that key's rows into one task.
 The order should identify rows uniquely, or tie only identical rows; then the
 numbers do not depend on how the input was split.
 
-Inputs proven small -- a bounded count, ``limit(k + 1).count()``, which stops
-every task after ``k + 1`` rows, finds at most ``k`` rows -- are numbered with a
-plain ``row_number()`` window instead: a group then holds at most ``k`` rows,
-and the range partitioning, staging and offset steps are skipped.
+Per-group numbering (``by`` given) of an input proven small -- a bounded
+count, ``limit(k + 1).count()``, which stops every task after ``k + 1`` rows,
+finds at most ``k`` rows -- uses a plain ``row_number()`` window partitioned by
+the group instead: a group then holds at most ``k`` rows, and the range
+partitioning, staging and offset steps are skipped.  A single global order
+(no ``by``) is always numbered the distributed way, whatever its size.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ from pyspark.sql import functions as F
 
 from scorebook.session import new_work_dir
 
-# Inputs of at most this many rows are numbered by one window (see above).
-SMALL_INPUT_ROWS = 1_000_000
+# Grouped inputs of at most this many rows are numbered by a window (see above).
+SMALL_INPUT_ROWS = 100_000
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 _PID = "__pid"
@@ -61,7 +63,7 @@ def number_rows(
     Ascending string columns sort nulls first; pass Column sort expressions
     (e.g. ``F.col("runs").desc()``) for anything else.  The size check runs at
     once; for large inputs so do the range sampling and the staging write.
-    ``small_rows`` overrides the size bound of the window path (0 disables it).
+    ``small_rows`` overrides the size bound of the grouped window path (0 disables it).
     """
     spark = df.sparkSession
     by = list(by)
@@ -69,10 +71,9 @@ def number_rows(
     # Keep the input: the size check, the range sampling and the staging write
     # would otherwise each recompute it.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if small_rows and source.limit(small_rows + 1).count() <= small_rows:
+    if by and small_rows and source.limit(small_rows + 1).count() <= small_rows:
         source.unpersist()
-        w = Window.partitionBy(*[F.col(c) for c in by]) if by else Window.partitionBy()
-        w = w.orderBy(*[_sort_key(o) for o in order])
+        w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(*[_sort_key(o) for o in order])
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start)).cast("long"))
     sort_exprs = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(o) for o in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
