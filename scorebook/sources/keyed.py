@@ -33,10 +33,13 @@ class KeyedTable:
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
 
-    def versions(self) -> list[int]:
+    def versions(self, complete_only: bool = True) -> list[int]:
+        """Stored version numbers; with ``complete_only``, only fully written ones."""
         out = []
         for name in fs.child_dirs(self.spark, self.path):
-            if name.startswith(_VERSION_PREFIX) and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if not name.startswith(_VERSION_PREFIX):
+                continue
+            if not complete_only or fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 out.append(int(name[len(_VERSION_PREFIX) :]))
         return sorted(out)
 
@@ -58,7 +61,8 @@ class KeyedTable:
         dupes = duplicate_keys(rows, self.spec.key)
         if dupes:
             raise DuplicateKeyError(f"{self.spec.name}: key {self.spec.key} repeats for {dupes}")
-        versions = self.versions()
+        # Skip past folders of interrupted writes too; readers ignore them.
+        versions = self.versions(complete_only=False)
         version = versions[-1] + 1 if versions else 0
         rows.write.mode("errorifexists").parquet(self.version_path(version))
         return version

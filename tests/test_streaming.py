@@ -107,3 +107,41 @@ def test_hourly_arrivals_count_late_events(spark, local_work):
             spark, f"{local_work}/events", f"{local_work}/out", f"{local_work}/ckpt", max_files_per_trigger=1
         ).awaitTermination()
     assert_same(S.hourly_arrivals(spark, f"{local_work}/out"), root, reference_sql("hourly_file_arrivals"))
+
+
+def test_inbox_ingest_reads_parquet_and_avro_files_in_arrival_order(spark, local_work):
+    from scorebook.plans.ledger import post
+    from scorebook.sources.sales import write_sales
+    from scorebook.streaming.ledger_ingest import start_inbox_ingest
+
+    root = data_dir("sf0.001")
+    feed = read_table(spark, root, "sales_feed")
+    keys = [r[0] for r in feed.groupBy("source_file").count().orderBy("source_file").limit(3).collect()]
+    landed = [("in/a/first.parquet", "parquet"), ("in/b/second.AVRO", "avro"), ("in/third.Parquet", "parquet")]
+    inbox = f"{local_work}/inbox"
+    for i, ((key, fmt), src_key) in enumerate(zip(landed, keys)):
+        tmp = f"{local_work}/land/{i}"
+        write_sales(feed.filter(F.col("source_file") == src_key).drop("source_file", "arrived_at").coalesce(1), tmp, fmt)
+        part = [p for p in glob.glob(f"{tmp}/part-*") if not p.endswith(".crc")][0]
+        target = f"{inbox}/{key}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        shutil.copyfile(part, target)
+        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    # a file in another format is not read
+    with open(f"{inbox}/in/notes.csv", "w") as f:
+        f.write("trn_ref_id\nX\n")
+    store = LedgerStore(spark, f"{local_work}/batches", base=read_table(spark, root, "ledger"))
+    paths = IngestPaths(f"{local_work}/ckpt", store.batches, f"{local_work}/rejects", f"{local_work}/skipped")
+    accounts = read_table(spark, root, "accounts")
+    start_inbox_ingest(spark, inbox, accounts, store, paths, max_files_per_trigger=1).awaitTermination()
+    got = posted_entries(store)
+    assert sorted(r[0] for r in got.select("source_file").distinct().collect()) == sorted(k for k, _ in landed)
+    # the same rows posted as one batch in arrival order give the same entries
+    relabelled = None
+    for i, ((key, _), src_key) in enumerate(zip(landed, keys)):
+        part = feed.filter(F.col("source_file") == src_key).withColumn("source_file", F.lit(key)).withColumn(
+            "arrived_at", F.lit(i).cast("timestamp"))
+        relabelled = part if relabelled is None else relabelled.unionByName(part)
+    want, _ = post(relabelled, posting_accounts(accounts), store.base_high_water_mark(),
+                   file_order=["arrived_at", "source_file"], keep=["source_file"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
