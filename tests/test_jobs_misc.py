@@ -1,6 +1,5 @@
 """Set-up jobs, the command line and delimited ball input."""
 
-import os
 
 from oracle import assert_same, data_dir
 
