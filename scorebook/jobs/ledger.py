@@ -7,12 +7,12 @@ under the session's shared work folder unless an output folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorebook.plans import ledger as L
 from scorebook.plans import ledger_reports as R
 from scorebook.plans.posting import ledger_after_posting as post_beside
-from scorebook.schemas import ACCOUNTS_TABLE, LEDGER_TABLE, SOURCE_SYSTEMS_TABLE
+from scorebook.plans.setup import seed_reference_tables as seed_tables
+from scorebook.schemas import ACCOUNTS_TABLE
 from scorebook.session import new_work_dir
 from scorebook.sources.keyed import KeyedTable
 from scorebook.sources.tables import read_table, spread
@@ -161,22 +161,9 @@ def upsert_accounts(spark: SparkSession, root: str, store: str | None = None) ->
 def seed_reference_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Create the keyed accounts, source-system and (empty) ledger tables and load
     the given accounts and source systems as seeds; rerunning leaves the same tables."""
-    store = store or new_work_dir(spark, "keyed_tables")
-    seeds = {
-        ACCOUNTS_TABLE.name: read_table(spark, root, "accounts"),
-        SOURCE_SYSTEMS_TABLE.name: read_table(spark, root, "source_systems"),
-        LEDGER_TABLE.name: None,
-    }
-    out = []
-    for spec in (ACCOUNTS_TABLE, SOURCE_SYSTEMS_TABLE, LEDGER_TABLE):
-        table = KeyedTable(spark, store, spec)
-        rows = seeds[spec.name]
-        version = table.upsert(rows) if rows is not None else table.write(table.read())
-        out.append((spec.name, spec.key, table.read(version)))
-    result = None
-    for name, key, df in out:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "rows"
-        )
-        result = part if result is None else result.unionByName(part)
-    return result
+    return seed_tables(
+        spark,
+        store or new_work_dir(spark, "keyed_tables"),
+        read_table(spark, root, "accounts"),
+        read_table(spark, root, "source_systems"),
+    )

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import (
@@ -35,6 +35,7 @@ from scorebook.functions.dates import report_date
 from scorebook.functions.ratios import rounded_ratio
 from scorebook.operators.milestones import ball_positions, first_crossing
 from scorebook.operators.positions import number_rows
+from scorebook.schemas import TEAM_CODES, TEAMS
 
 INNINGS_KEYS = ["match_id", "innings", "batter"]
 
@@ -163,6 +164,11 @@ def top_n(report: DataFrame, n: int = 20, pos: str = "pos") -> DataFrame:
     return report.filter(F.col(pos) <= n)
 
 
+def team_codes_frame(spark: SparkSession, codes=TEAM_CODES) -> DataFrame:
+    """A teams table built from fixed (team_name, team_code) pairs."""
+    return spark.createDataFrame(list(codes), TEAMS)
+
+
 def with_team_code(df: DataFrame, name_col: str, teams: DataFrame, out: str) -> DataFrame:
     """Add ``out``: the team_code whose team_name equals ``name_col`` exactly, else the name."""
     codes = teams.select(F.col("team_name").alias("__team"), F.col("team_code").alias("__code"))

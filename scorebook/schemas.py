@@ -134,6 +134,28 @@ TABLES = {
     "source_systems": SOURCE_SYSTEMS,
 }
 
+# Short codes of the league's franchise names, for data sets without a teams table;
+# two franchises share DC.  Names not listed keep their full name in reports.
+TEAM_CODES = (
+    ("Mumbai Indians", "MI"),
+    ("Chennai Super Kings", "CSK"),
+    ("Royal Challengers Bangalore", "RCB"),
+    ("Kolkata Knight Riders", "KKR"),
+    ("Sunrisers Hyderabad", "SRH"),
+    ("Deccan Chargers", "DC"),
+    ("Punjab Kings", "PBKS"),
+    ("Rajasthan Royals", "RR"),
+    ("Gujarat Titans", "GT"),
+    ("Lucknow Super Giants", "LSG"),
+    ("Kings XI Punjab", "KXIP"),
+    ("Delhi Daredevils", "DD"),
+    ("Kochi Tuskers Kerala", "KTK"),
+    ("Gujarat Lions", "GL"),
+    ("Pune Warriors", "PW"),
+    ("Rising Pune Supergiants", "RPS"),
+    ("Delhi Capitals", "DC"),
+)
+
 # Raw extra_type values that mean an ordinary ball (besides NULL).
 ORDINARY_EXTRA_MARKERS = ("", "NA")
 
@@ -165,6 +187,25 @@ FURNITURE_TXN_TYPE = "C"
 FURNITURE_SYSTEM_ID = 2
 
 
+# Starting chart of accounts of a new ledger: acc_no, acc_name, acc_desc, acc_type.
+SEED_ACCOUNTS = (
+    (1, "furniture_sale_amt", "furniture sales", "income"),
+    (2, "tools_sale_amt", "tools sales", "income"),
+    (3, "gst", "goods and services tax", "expense"),
+    (4, "vat", "vat", "expense"),
+    (5, "custom_duty", "custom duty", "expense"),
+    (6, "excise_duty", "excise duties", "expense"),
+)
+
+# Systems that send sales to a new ledger: system_id, system_name.
+SEED_SOURCE_SYSTEMS = (
+    (1, "Power Tools Shop"),
+    (2, "Furniture Shop"),
+    (3, "Back Office System"),
+    (4, "E-Commerce Website"),
+)
+
+
 @dataclass(frozen=True)
 class KeyedTableSpec:
     """A stored table with a fixed schema and one declared key column."""

@@ -5,15 +5,7 @@ from decimal import Decimal
 
 from scorebook import schemas
 
-# team name -> short code; two teams share DC
-TEAM_CODES = [
-    ("Mumbai Indians", "MI"), ("Chennai Super Kings", "CSK"), ("Royal Challengers Bangalore", "RCB"),
-    ("Kolkata Knight Riders", "KKR"), ("Sunrisers Hyderabad", "SRH"), ("Deccan Chargers", "DC"),
-    ("Punjab Kings", "PBKS"), ("Rajasthan Royals", "RR"), ("Gujarat Titans", "GT"),
-    ("Lucknow Super Giants", "LSG"), ("Kings XI Punjab", "KXIP"), ("Delhi Daredevils", "DD"),
-    ("Kochi Tuskers Kerala", "KTK"), ("Gujarat Lions", "GL"), ("Pune Warriors", "PW"),
-    ("Rising Pune Supergiants", "RPS"), ("Delhi Capitals", "DC"),
-]
+TEAM_CODES = list(schemas.TEAM_CODES)
 
 MATCHES = [
     (1, dt.date(2008, 4, 18), "2007/08", "Mumbai Indians", "Deccan Chargers", "Ground A"),
@@ -65,14 +57,7 @@ def frames(spark):
     return deliveries, matches, teams
 
 
-ACCOUNTS = [
-    (1, "furniture_sale_amt", "furniture sales", "income"),
-    (2, "tools_sale_amt", "tools sales", "income"),
-    (3, "gst", "goods and services tax", "expense"),
-    (4, "vat", "vat", "expense"),
-    (5, "custom_duty", "custom duty", "expense"),
-    (6, "excise_duty", "excise duties", "expense"),
-]
+ACCOUNTS = list(schemas.SEED_ACCOUNTS)
 
 
 def D(x):

@@ -42,3 +42,11 @@ def test_leaderboard_from_header_csv_matches_parquet_input(spark, workdir):
     balls = read_csv(spark, csv_dir, schemas.DELIVERIES)
     board = cricket.season_leaderboard(balls, read_matches(spark, root))
     assert_same(board, root, reference_sql("season_batting_leaderboard"))
+
+
+def test_default_seeds_create_a_usable_store(spark, workdir):
+    from scorebook.plans.setup import default_seeds, seed_reference_tables
+
+    accounts, systems = default_seeds(spark)
+    got = {r.table_name: r.rows for r in seed_reference_tables(spark, workdir, accounts, systems).collect()}
+    assert got == {"accounts": 6, "source_systems": 4, "ledger": 0}

@@ -134,3 +134,28 @@ def test_dispatch_runs_started_records_and_survives_failures(spark):
     outcome = run_dispatch(plan, start)
     assert runs == [("b", "x/b.avro", "avro")]
     assert [o[2] for o in outcome] == ["failed", "started", "unsupported", "malformed"]
+
+
+def test_dispatch_plan_drives_real_posting_runs(spark, workdir):
+    from scorebook.plans.arrivals import dispatch_plan
+
+    accounts, sales, old = golden.ledger_frames(spark)
+    write_sales(sales, f"{workdir}/in/day1.parquet", "parquet")
+    write_sales(sales.filter("trn_ref_id = 'T1'"), f"{workdir}/in/day2.avro", "avro")
+    # notification bodies made up for the test: two files in one event, one CSV, one truncated body
+    body = (
+        '{"Records":[{"s3":{"bucket":{"name":"inbox"},"object":{"key":"in/day1.parquet"}}},'
+        '{"s3":{"bucket":{"name":"inbox"},"object":{"key":"in/day2.avro"}}}]}'
+    )
+    events = spark.createDataFrame(
+        [("e1", body), ("e1", body), ("e2", '{"Records":[{"s3":{"bucket":{"name":"inbox"},"object":{"key":"in/x.csv"}}}]}'),
+         ("e3", '{"Records":[{"s3":')],
+        "event_id string, body string",
+    ).withColumn("event_time", F.current_timestamp()).withColumn("received_at", F.current_timestamp())
+    store = LedgerStore(spark, f"{workdir}/batches", base=old)
+    outcome = run_dispatch(
+        dispatch_plan(events), lambda bucket, key, fmt: post_sales_file(spark, workdir, key, accounts, store)
+    )
+    assert [o[2] for o in outcome] == ["started", "started", "unsupported", "malformed"]
+    ids = sorted(r.txn_id for r in store.read().collect())
+    assert ids == list(range(1, 20))
