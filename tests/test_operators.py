@@ -84,3 +84,26 @@ def test_first_crossing_and_positions_match_brute_force(spark):
     for r in prog:
         mine.setdefault(r.g, []).append((r.position, r.running_total))
     assert {g: sorted(v) for g, v in mine.items()} == positions
+
+
+def test_number_rows_on_empty_input(spark):
+    df = spark.createDataFrame([], "g string, v int")
+    assert number_rows(df, ["v"], small_rows=0).count() == 0
+    assert number_rows(df, ["v"], by=["g"]).count() == 0
+
+
+def test_posting_a_batch_where_a_third_of_rows_are_copies(spark):
+    import golden
+
+    from scorebook.plans import ledger as L
+
+    accounts, sales, _ = golden.ledger_frames(spark)
+    # 600 copies of one sale next to 1200 distinct sales
+    rows = [golden.SALES[0]] * 600 + [
+        (f"S{i}", "V9", "05-Jan-24", golden.D("10.00"), golden.D("1.00"), golden.D("0.50")) for i in range(1200)
+    ]
+    batch = spark.createDataFrame(rows, sales.schema).repartition(6)
+    entries, rejects = L.post(batch, L.posting_accounts(accounts), 500)
+    ids = sorted(r.txn_id for r in entries.collect())
+    assert ids == list(range(501, 501 + 3 * 1800))
+    assert rejects.count() == 0
