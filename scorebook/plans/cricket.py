@@ -67,14 +67,20 @@ def innings_scorecard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     Balls faced exclude wides and penalties; a dismissal counts only when the
     striker is the one out.  Repeated rows count every time.
     """
-    per_innings = deliveries.groupBy(*INNINGS_KEYS).agg(
-        F.max("batting_team").alias("batting_team"),
+    # Grouping by the batting side too keeps the pass over the ball rows a hash
+    # aggregate (a string maximum would force a sort of every row); the side of
+    # an innings is then the largest of the few sides left per innings.
+    stats = ["runs", "balls_faced", "fours", "sixes", "dismissals"]
+    per_side = deliveries.groupBy(*INNINGS_KEYS, "batting_team").agg(
         F.sum("batter_runs").cast("long").alias("runs"),
         count_where(is_ball_faced("extra_type")).alias("balls_faced"),
         count_where(F.col("batter_runs") == 4).alias("fours"),
         count_where(F.col("batter_runs") == 6).alias("sixes"),
         count_where(is_batter_out("player_out", "batter")).alias("dismissals"),
     )
+    per_innings = per_side.groupBy(*INNINGS_KEYS).agg(
+        F.max("batting_team").alias("batting_team"), *[F.sum(c).cast("long").alias(c) for c in stats]
+    )
     m = match_attributes(matches)
     return per_innings.join(m, "match_id", "inner").select(
         "match_id",
