@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet files")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result here as Parquet (the folder must not exist)")
+    run.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"scorebook-{args.job}", master=args.master)
     result = table[args.job](spark, args.data)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

@@ -54,6 +54,7 @@ def test_merge_updates_newest_wins_and_conflicts_fail(spark):
 def test_csv_reads_na_and_empty_as_null_with_declared_schema(spark, workdir):
     path = local(workdir) + "/balls.csv"
     os.makedirs(os.path.dirname(path), exist_ok=True)
+    # three made-up balls: an 'NA' marker, an empty cell and a wide
     with open(path, "w") as f:
         f.write("match_id,batter,extra_type,batter_runs\n1,A,NA,4\n1,A,,6\n1,B,wides,0\n")
     schema = "match_id long, batter string, extra_type string, batter_runs int"
