@@ -25,7 +25,7 @@ def jobs() -> dict:
     out = {}
     for mod in _MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in ("reference_sql", "reference_names"):
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in ("result_sql", "result_sql_names"):
                 out[name] = fn
     return out
 

@@ -1,7 +1,7 @@
-"""Ad hoc SQL over the ball and match tables, and the reference statements of the jobs.
+"""Ad hoc SQL over the ball and match tables, and the SQL statements of the jobs' results.
 
 Each job with a statement of its result in plain SQL keeps it beside its code
-as ``<job name>.sql``; :func:`reference_sql` returns that text.  The statements
+as ``<job name>.sql``; :func:`result_sql` returns that text.  The statements
 use only standard SQL plus common functions, and serve as an independent check
 of the DataFrame jobs.
 """
@@ -16,12 +16,12 @@ from scorebook.plans.views import run_sql
 from scorebook.sources.tables import read_deliveries, read_matches
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of job ``name``'s result over tables named as in the data folder."""
     return resources.files("scorebook.jobs").joinpath(f"{name}.sql").read_text()
 
 
-def reference_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(
         p.name[: -len(".sql")] for p in resources.files("scorebook.jobs").iterdir() if p.name.endswith(".sql")
     )
@@ -32,7 +32,7 @@ def ad_hoc_sql_over_views(spark: SparkSession, root: str, text: str | None = Non
     run ``text`` over them; the default counts deliveries and runs per season label."""
     return run_sql(
         spark,
-        text or reference_sql("ad_hoc_sql_over_views"),
+        text or result_sql("ad_hoc_sql_over_views"),
         deliveries=read_deliveries(spark, root, raw_extras=True),
         matches=read_matches(spark, root),
     )

@@ -20,7 +20,7 @@ def test_fastest_centuries(spark):
     ]
 
 
-def test_reference_threshold_drops_exact_hundred(spark):
+def test_strict_threshold_drops_exact_hundred(spark):
     d, m, t = golden.frames(spark)
     got = cricket.fastest_centuries(d, m, t, min_runs=101).select("player").collect()
     assert sorted(r[0] for r in got) == ["A", "B", "D"]

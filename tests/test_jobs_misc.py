@@ -6,7 +6,7 @@ from oracle import assert_same, data_dir
 from scorebook import schemas
 from scorebook.cli import jobs, main
 from scorebook.jobs import ledger as LJ
-from scorebook.jobs.sql import reference_sql
+from scorebook.jobs.sql import result_sql
 from scorebook.plans import cricket
 from scorebook.sources.delimited import read_csv
 from scorebook.sources.tables import read_matches, read_table
@@ -41,7 +41,7 @@ def test_leaderboard_from_header_csv_matches_parquet_input(spark, workdir):
     read_table(spark, root, "deliveries").write.option("header", True).csv(csv_dir)
     balls = read_csv(spark, csv_dir, schemas.DELIVERIES)
     board = cricket.season_leaderboard(balls, read_matches(spark, root))
-    assert_same(board, root, reference_sql("season_batting_leaderboard"))
+    assert_same(board, root, result_sql("season_batting_leaderboard"))
 
 
 def test_default_seeds_create_a_usable_store(spark, workdir):

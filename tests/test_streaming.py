@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same, data_dir
 from pyspark.sql import functions as F
 
-from scorebook.jobs.sql import reference_sql
+from scorebook.jobs.sql import result_sql
 from scorebook.schemas import ARRIVAL_EVENTS, SALES_FEED
 from scorebook.sources.ledger_store import LedgerStore
 from scorebook.sources.tables import read_table
@@ -62,7 +62,7 @@ def test_ledger_ingest_resumes_and_numbers_across_files(spark, local_work):
     publish(files[2:])
     start_ledger_ingest(spark, f"{local_work}/feed", accounts, store, paths, max_files_per_trigger=1).awaitTermination()
     assert store.batch_ids() == [0, 1, 2, 3]
-    assert_same(posted_entries(store), root, reference_sql("ledger_ingest_stream"))
+    assert_same(posted_entries(store), root, result_sql("ledger_ingest_stream"))
     skipped = spark.read.parquet(paths.skipped).select("source_file").collect()
     assert all(not r[0].lower().endswith((".parquet", ".avro")) for r in skipped)
     assert os.listdir(paths.rejects)
@@ -94,7 +94,7 @@ def test_new_file_arrivals_never_emit_a_key_twice_across_restarts(spark, local_w
         ).awaitTermination()
     out = S.new_files(spark, f"{local_work}/out")
     assert out.count() == out.select("bucket", "file_key").distinct().count()
-    assert_same(out, root, reference_sql("new_file_arrivals_stream"))
+    assert_same(out, root, result_sql("new_file_arrivals_stream"))
 
 
 def test_hourly_arrivals_count_late_events(spark, local_work):
@@ -106,7 +106,7 @@ def test_hourly_arrivals_count_late_events(spark, local_work):
         S.start_hourly_arrivals(
             spark, f"{local_work}/events", f"{local_work}/out", f"{local_work}/ckpt", max_files_per_trigger=1
         ).awaitTermination()
-    assert_same(S.hourly_arrivals(spark, f"{local_work}/out"), root, reference_sql("hourly_file_arrivals"))
+    assert_same(S.hourly_arrivals(spark, f"{local_work}/out"), root, result_sql("hourly_file_arrivals"))
 
 
 def test_inbox_ingest_reads_parquet_and_avro_files_in_arrival_order(spark, local_work):
