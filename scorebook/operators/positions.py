@@ -38,6 +38,8 @@ from scorebook.session import new_work_dir
 
 # Grouped inputs of at most this many rows are numbered by a window (see above).
 SMALL_INPUT_ROWS = 100_000
+# Target rows per range partition of the distributed path.
+ROWS_PER_RANGE = 2_000_000
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 _PID = "__pid"
@@ -76,7 +78,13 @@ def number_rows(
         w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(*[_sort_key(o) for o in order])
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start)).cast("long"))
     sort_exprs = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(o) for o in order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions:
+        n = partitions
+    else:
+        # Size the ranges from the input (counted from the kept copy), never
+        # below the configured shuffle width.
+        rows = source.count()
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
     ranged = (
         source.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)

@@ -86,9 +86,19 @@ def new_files(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).drop("batch_id")
 
 
-def hourly_counts(events: DataFrame) -> DataFrame:
-    """The streaming aggregation: distinct events and their records per UTC hour."""
-    once = events.dropDuplicates(["event_id"])
+def hourly_counts(events: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """The streaming aggregation: distinct events and their records per UTC hour.
+
+    With ``allowed_lateness`` (e.g. ``"2 days"``) a watermark on event time
+    bounds the state: redeliveries are matched and hours kept open only within
+    that delay, and events later than it are dropped.  Without it every event
+    counts however late, and the state grows with the notifications seen.
+    """
+    if allowed_lateness:
+        events = events.withWatermark("event_time", allowed_lateness)
+        once = events.dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        once = events.dropDuplicates(["event_id"])
     with_records = once.withColumn("__n", F.coalesce(F.size(records("body")), F.lit(0)))
     with_records = with_records.withColumn("__n", F.when(F.col("__n") < 0, 0).otherwise(F.col("__n")))
     return with_records.groupBy(F.window("event_time", "1 hour")).agg(
@@ -103,8 +113,9 @@ def start_hourly_arrivals(
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
-    counts = hourly_counts(_events_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    counts = hourly_counts(_events_stream(spark, source_dir, file_glob, max_files_per_trigger), allowed_lateness)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.select(

@@ -145,3 +145,13 @@ def test_inbox_ingest_reads_parquet_and_avro_files_in_arrival_order(spark, local
     want, _ = post(relabelled, posting_accounts(accounts), store.base_high_water_mark(),
                    file_order=["arrived_at", "source_file"], keep=["source_file"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_hourly_arrivals_with_a_lateness_bound_runs_and_counts_on_time_events(spark, local_work):
+    root = data_dir("sf0.001")
+    events = spark.read.schema(ARRIVAL_EVENTS).parquet(f"{root}/arrival_events.parquet")
+    publish(land_chunks(spark, events, "received_at", "event_id", 1, f"{local_work}/events"))
+    S.start_hourly_arrivals(
+        spark, f"{local_work}/events", f"{local_work}/out", f"{local_work}/ckpt", allowed_lateness="3650 days"
+    ).awaitTermination()
+    assert_same(S.hourly_arrivals(spark, f"{local_work}/out"), root, result_sql("hourly_file_arrivals"))
