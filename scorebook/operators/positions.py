@@ -72,9 +72,15 @@ def number_rows(
     small_rows = SMALL_INPUT_ROWS if small_rows is None else small_rows
     # Keep the input: the size check, the range sampling and the staging write
     # would otherwise each recompute it.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ours = not df.is_cached
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if ours else df
+
+    def release() -> None:
+        if ours:
+            source.unpersist()
+
     if by and small_rows and source.limit(small_rows + 1).count() <= small_rows:
-        source.unpersist()
+        release()
         w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(*[_sort_key(o) for o in order])
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start)).cast("long"))
     sort_exprs = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(o) for o in order]
@@ -94,7 +100,7 @@ def number_rows(
     try:
         ranged.write.parquet(staged_path)
     finally:
-        source.unpersist()
+        release()
     staged = spark.read.parquet(staged_path)
     staged = staged.withColumn(_PID, F.shiftright(F.col(_RID), _LOCAL_BITS)).withColumn(
         _LOCAL, F.col(_RID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

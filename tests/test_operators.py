@@ -107,3 +107,12 @@ def test_posting_a_batch_where_a_third_of_rows_are_copies(spark):
     ids = sorted(r.txn_id for r in entries.collect())
     assert ids == list(range(501, 501 + 3 * 1800))
     assert rejects.count() == 0
+
+
+def test_number_rows_keeps_a_callers_cache(spark):
+    df = _numbering_input(spark, n=500).cache()
+    df.count()
+    number_rows(df, ["v", "id"], small_rows=0).count()
+    number_rows(df, ["v", "id"], by=["g"]).count()
+    assert df.is_cached
+    df.unpersist()
