@@ -35,13 +35,11 @@ class KeyedTable:
 
     def versions(self, complete_only: bool = True) -> list[int]:
         """Stored version numbers; with ``complete_only``, only fully written ones."""
-        out = []
-        for name in fs.child_dirs(self.spark, self.path):
-            if not name.startswith(_VERSION_PREFIX):
-                continue
-            if not complete_only or fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(_VERSION_PREFIX) :]))
-        return sorted(out)
+        if complete_only:
+            names = fs.glob_parents(self.spark, f"{self.path}/{_VERSION_PREFIX}*/_SUCCESS")
+        else:
+            names = fs.child_dirs(self.spark, self.path)
+        return sorted(int(n[len(_VERSION_PREFIX) :]) for n in names if n.startswith(_VERSION_PREFIX))
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version:06d}"
