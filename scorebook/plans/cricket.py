@@ -36,6 +36,7 @@ from scorebook.functions.ratios import rounded_ratio
 from scorebook.operators.milestones import ball_positions, first_crossing
 from scorebook.operators.positions import number_rows
 from scorebook.schemas import TEAM_CODES, TEAMS
+from scorebook.session import new_work_dir
 
 INNINGS_KEYS = ["match_id", "innings", "batter"]
 
@@ -289,12 +290,37 @@ def season_player_counts(
     return ranked.select("season_year", F.col("pos").cast("int").alias("pos"), "player", value)
 
 
+def boundary_totals(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Sixes and fours per batter and season year, from one pass over the boundary balls."""
+    per_match = (
+        deliveries.filter(F.col("batter_runs").isin(4, 6))
+        .groupBy("match_id", F.col("batter").alias("player"))
+        .agg(
+            count_where(F.col("batter_runs") == 6).alias("sixes"),
+            count_where(F.col("batter_runs") == 4).alias("fours"),
+        )
+    )
+    seasons = matches.select("match_id", season_year("match_date").alias("season_year"))
+    return (
+        per_match.join(seasons, "match_id", "inner")
+        .groupBy("season_year", "player")
+        .agg(F.sum("sixes").cast("long").alias("sixes"), F.sum("fours").cast("long").alias("fours"))
+    )
+
+
+def rank_counts(totals: DataFrame, value: str) -> DataFrame:
+    """Players with a non-zero ``value``, ranked within season year by it, then by name."""
+    rows = totals.filter(F.col(value) > 0).select("season_year", "player", value)
+    ranked = number_rows(rows, [F.col(value).desc(), F.col("player").asc()], by=["season_year"])
+    return ranked.select("season_year", F.col("pos").cast("int").alias("pos"), "player", value)
+
+
 def most_sixes(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    return season_player_counts(deliveries, matches, "batter", F.col("batter_runs") == 6, "sixes")
+    return rank_counts(boundary_totals(deliveries, matches), "sixes")
 
 
 def most_fours(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    return season_player_counts(deliveries, matches, "batter", F.col("batter_runs") == 4, "fours")
+    return rank_counts(boundary_totals(deliveries, matches), "fours")
 
 
 def most_wickets(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -465,10 +491,18 @@ def innings_runs_quantiles(deliveries: DataFrame, matches: DataFrame, accuracy:
 
 
 def season_reports(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
-    """The four per-season reports the project promises, keyed by report name."""
+    """The four per-season reports the project promises, keyed by report name.
+
+    Sixes and fours share one aggregation of the ball rows, staged once in the
+    shared work folder (one row per player and season) and ranked twice.
+    """
+    spark = deliveries.sparkSession
+    staged = new_work_dir(spark, "boundary_totals")
+    boundary_totals(deliveries, matches).write.parquet(staged)
+    totals = spark.read.parquet(staged)
     return {
-        "most_sixes": most_sixes(deliveries, matches),
-        "most_fours": most_fours(deliveries, matches),
+        "most_sixes": rank_counts(totals, "sixes"),
+        "most_fours": rank_counts(totals, "fours"),
         "most_wickets": most_wickets(deliveries, matches),
         "fastest_centuries": fastest_centuries(deliveries, matches, teams),
     }
