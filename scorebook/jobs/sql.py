@@ -22,6 +22,7 @@ def result_sql(name: str) -> str:
 
 
 def result_sql_names() -> list[str]:
+    """Names of the jobs that have an SQL statement of their result."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files("scorebook.jobs").iterdir() if p.name.endswith(".sql")
     )

@@ -230,10 +230,12 @@ def milestone_innings(
 
 
 def fastest_centuries(deliveries: DataFrame, matches: DataFrame, teams: DataFrame, min_runs: int = 100) -> DataFrame:
+    """Every innings reaching ``min_runs`` (100), ranked within its season by balls taken."""
     return milestone_innings(deliveries, matches, teams, min_runs, "balls_to_100")
 
 
 def fastest_fifties(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every innings reaching 50, ranked within its season by balls taken."""
     return milestone_innings(deliveries, matches, teams, 50, "balls_to_50")
 
 
@@ -316,14 +318,17 @@ def rank_counts(totals: DataFrame, value: str) -> DataFrame:
 
 
 def most_sixes(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Batters ranked by sixes in each season year."""
     return rank_counts(boundary_totals(deliveries, matches), "sixes")
 
 
 def most_fours(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Batters ranked by fours in each season year."""
     return rank_counts(boundary_totals(deliveries, matches), "fours")
 
 
 def most_wickets(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Bowlers ranked by credited wickets in each season year."""
     return season_player_counts(deliveries, matches, "bowler", is_credited_wicket("dismissal_kind"), "wickets")
 
 

@@ -28,6 +28,8 @@ def duplicate_keys(df: DataFrame, key: str, sample: int = 5) -> list:
 
 
 class KeyedTable:
+    """One keyed table stored as numbered version folders under ``<root>/<name>``."""
+
     def __init__(self, spark: SparkSession, root: str, spec: KeyedTableSpec):
         self.spark = spark
         self.spec = spec

@@ -10,6 +10,7 @@ from scorebook.functions.cricket import extra_kind
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -41,4 +42,5 @@ def read_deliveries(spark: SparkSession, root: str, raw_extras: bool = False) ->
 
 
 def read_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Match rows with the declared schema."""
     return read_table(spark, root, "matches")

@@ -50,6 +50,7 @@ def first_sightings(batch: DataFrame) -> DataFrame:
 
 
 def emit_new_files(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write this micro-batch's files not emitted by an earlier batch (``foreachBatch`` body)."""
     spark = batch.sparkSession
     fresh = first_sightings(batch)
     earlier = [
@@ -73,6 +74,7 @@ def start_new_file_arrivals(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the new-file stream over the notification files under ``source_dir``."""
     events = _events_stream(spark, source_dir, file_glob, max_files_per_trigger)
     return (
         events.writeStream.foreachBatch(lambda df, bid: emit_new_files(df, bid, out_dir))
@@ -83,6 +85,7 @@ def start_new_file_arrivals(
 
 
 def new_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every file the new-file stream has emitted."""
     return spark.read.parquet(out_dir).drop("batch_id")
 
 
@@ -115,6 +118,7 @@ def start_hourly_arrivals(
     max_files_per_trigger: int | None = None,
     allowed_lateness: str | None = None,
 ) -> StreamingQuery:
+    """Start the hourly notification monitor; ``allowed_lateness`` bounds its state."""
     counts = hourly_counts(_events_stream(spark, source_dir, file_glob, max_files_per_trigger), allowed_lateness)
 
     def write(df: DataFrame, batch_id: int) -> None:
