@@ -15,7 +15,7 @@ into blocks that meet in pairs, so no task receives a whole group of copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ _SENT = pa.schema(
     [("sender", pa.int64()), ("owner", pa.int64()), ("code", pa.binary()), ("holders", pa.binary()), ("rows", pa.binary())]
 )
 _SENT_DDL = "sender long, owner long, code binary, holders binary, rows binary"
+SetFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray | None]]
 _ROW = np.dtype([("id", "<i8"), ("known", "?"), ("size", "<i8"), ("words", "<i8"), ("sent", "?")])
 
 
@@ -57,12 +58,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     owners = shuffle_width(docs)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    answers = rows.mapInArrow(_send(owners), _SENT_DDL).groupBy("owner").applyInArrow(_answer(owners), _SENT_DDL)
-    profile = staged(
-        answers.groupBy("sender").applyInArrow(
-            _profile(owners), "doc_id long, n_shingles long, words long, shared array<long>, prefix int"
-        )
-    )
+    profile = staged(shared_members(rows, shingle_sets, owners, PERCENT))
     sets = staged(profile.where("shared is not null").select("words", "n_shingles", "shared", "prefix").dropDuplicates(["words"]))
     linked = components(_links(sets, _families(sets)))
     with_words = profile.where("n_shingles > 0")
@@ -77,6 +73,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def shared_members(rows: DataFrame, sets: SetFunction, owners: int, percent: int) -> DataFrame:
+    """Hash every text's members and find those that other rows have too.
+
+    ``rows`` has ``doc_id`` and ``text``; ``sets`` is a function like ``shingle_sets``,
+    whose second result may be None: then no two rows are taken for the same.
+    Returns for each row ``doc_id``, ``n_shingles`` (members), ``words`` (the row's own
+    hash) and, when at least ``percent`` of its members and at least one are shared,
+    ``shared``: their hashes of ``HASH_BITS`` bits, rarest first.
+    """
+    answers = rows.mapInArrow(_send(owners, sets), _SENT_DDL).groupBy("owner").applyInArrow(_answer(owners), _SENT_DDL)
+    return answers.groupBy("sender").applyInArrow(
+        _profile(owners, percent), "doc_id long, n_shingles long, words long, shared array<long>, prefix int"
+    )
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(shingle hash, row) packed in one integer each, distinct and sorted; and a hash of each row's words (0: none)."""
     packed, whole = [], np.zeros(len(texts), np.uint64)
@@ -99,7 +110,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.concatenate(packed)) if packed else np.zeros(0, np.uint64), whole
 
 
-def _send(owners: int):
+def _send(owners: int, sets: SetFunction):
     """Each distinct hash goes to its owner once, with the row that holds it or, if several do, with their number."""
 
     def flush(ids: list, packed: list, words: list, sender: int) -> Iterator[pa.RecordBatch]:
@@ -129,10 +140,10 @@ def _send(owners: int):
         sender = TaskContext.get().partitionId() << 24
         for batch in batches:
             for first, last in row_slices(text_bytes(batch["text"])[1]):
-                found, whole = shingle_sets(batch["text"][first:last])
+                found, whole = sets(batch["text"][first:last])
                 ids.append(batch["doc_id"][first:last])
                 packed.append(found + np.uint64(rows))
-                words.append(whole)
+                words.append(np.arange(rows, rows + last - first, dtype=np.uint64) if whole is None else whole)
                 rows, held = rows + last - first, held + len(found)
                 if held >= _SHINGLES_PER_SENDER or rows >= _EVERYONE // 2:
                     yield from flush(ids, packed, words, sender)
@@ -171,7 +182,7 @@ def _answer(owners: int):
     return answer
 
 
-def _profile(owners: int):
+def _profile(owners: int, percent: int):
     """Put a sender's answers together: its rows, and the shared shingles, rarest first, of those that may have partners."""
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("words", pa.int64()), ("shared", pa.list_(pa.int64())), ("prefix", pa.int32())]
@@ -199,7 +210,7 @@ def _profile(owners: int):
         else:
             value, holder, count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
         shared = np.bincount(holder, minlength=len(info))
-        needed = -(-PERCENT * info["size"] // 100)
+        needed = np.maximum(-(-percent * info["size"] // 100), 1)
         chosen = info["sent"] & (info["size"] > 0) & (shared >= needed)
         keep = chosen[holder]
         value, holder, count = value[keep], holder[keep], count[keep]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import decontaminate, exact_dedup, jaccard_join, mixing, quality, sharding, token_files, toxicity
+from scorebook.llm import decontaminate, exact_dedup, jaccard_join, mixing, ngram_model, quality, repeated_text, sharding, token_files, toxicity
 from scorebook.llm.labelled import labelled_sample
 from scorebook.session import new_work_dir
 from scorebook.sources.tables import table_path
@@ -129,3 +129,13 @@ def _predictions(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles, directly or through others."""
     return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes or more that an earlier one has."""
+    return repeated_text.remove_repeats(_table(spark, root, "documents")).drop("removed")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How usual each document's word pairs are in the rest of the corpus."""
+    return ngram_model.score_documents(_table(spark, root, "documents"))
