@@ -31,8 +31,11 @@ from scorebook.llm.texts import mix, powers, prefix_hashes, range_hashes, row_sl
 LENGTH = 50
 ANCHOR_BYTES = 20
 _ROW_BITS = np.uint64(64 - HASH_BITS)
-_PIECES_BYTES = 24 << 20
-_PIECE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("at", "<i4"), ("size", "<i4")])
+#: Text that a task holds back to send equal pieces once.
+_PIECES_BYTES = 8 << 20
+#: Input for each group of anchors; the text around shared anchors is at most a few times as long.
+_GROUP_BYTES = 2 << 20
+_PIECE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("hash", "<u8"), ("at", "<i4"), ("size", "<i4")])
 _SENT = "owner int, pieces binary, text binary, key long, spans array<int>"
 _SCHEMA = pa.schema(
     [("owner", pa.int32()), ("pieces", pa.binary()), ("text", pa.binary()), ("key", pa.int64()), ("spans", pa.list_(pa.int32()))]
@@ -57,7 +60,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     anchors = anchors.where("shared is not null").select(F.col("doc_id").alias("anchor_key"), "shared")
     near = keyed.join(anchors.dropDuplicates(["anchor_key"]), F.col("row_key") == F.col("anchor_key"), "left")
     sent = near.select("row_key", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("rank"), "text", "shared")
-    found = sent.mapInArrow(_send(owners), _SENT).groupBy("owner").applyInArrow(_judge, "key long, spans array<int>")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    groups = max(owners, -(-size // _GROUP_BYTES))
+    found = sent.mapInArrow(_send(groups), _SENT).groupBy("owner").applyInArrow(_judge, "key long, spans array<int>")
     spans = found.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
     return keyed.join(spans, F.col("row_key") == F.col("key"), "left").select("doc_id", "text", "spans").mapInArrow(_cut, RESULTS)
 
@@ -106,7 +111,7 @@ def _send(owners: int):
         piece = np.concatenate([one[1] for one in held])
         owner = np.concatenate([one[2] for one in held])
         begins = np.cumsum(piece["size"].astype(np.int64)) - piece["size"]
-        lowest, _ = _lowest_rank(text, begins, piece)
+        lowest, _ = _lowest_rank(piece)
         again = piece["rank"] > lowest
         yield from _spans(piece[again], piece["at"][again], piece["at"][again] + piece["size"][again])
         order = np.flatnonzero(~again)
@@ -140,6 +145,7 @@ def _send(owners: int):
                 first, last, anchor, row = first[keep], last[keep], anchor[keep], row[keep]
                 piece = np.zeros(len(first), _PIECE)
                 piece["key"], piece["rank"] = rows["row_key"].to_numpy()[row], rows["rank"].to_numpy()[row]
+                piece["hash"] = range_hashes(prefix_hashes(data, fold_case=False), first, last + LENGTH)
                 piece["at"], piece["size"] = first - offsets[row], last - first + LENGTH
                 owner = np.searchsorted(edges, anchor >> _ROW_BITS, "right") - 1
                 held.append((_gather(data, first, piece["size"]), piece, owner))
@@ -158,12 +164,11 @@ def _gather(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return text[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
-def _lowest_rank(text: np.ndarray, begins: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lowest_rank(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each piece the smallest rank among equal pieces, and the number of its text."""
     if not len(piece):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = range_hashes(prefix_hashes(text, fold_case=False), begins, begins + piece["size"])
-    _, which = np.unique(hashes, return_inverse=True)
+    _, which = np.unique(piece["hash"], return_inverse=True)
     order = np.lexsort((piece["rank"], which))
     first = order[np.flatnonzero(np.diff(which[order], prepend=-1))]
     return piece["rank"][first][which], which
@@ -194,7 +199,7 @@ def _judge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     piece = np.concatenate([np.frombuffer(one.as_py(), _PIECE) for one in table["pieces"]])
     text = np.concatenate([np.frombuffer(one.as_py(), np.uint8) for one in table["text"]])
     begins = np.cumsum(piece["size"].astype(np.int64)) - piece["size"]
-    lowest, which = _lowest_rank(text, begins, piece)
+    lowest, which = _lowest_rank(piece)
     again = piece["rank"] > lowest
     # One copy of each text goes into the suffix array, with the smallest rank that has it.
     _, one = np.unique(which, return_index=True)
