@@ -34,8 +34,10 @@ _ROW_BITS = np.uint64(64 - HASH_BITS)
 #: Text that a task holds back to send equal pieces once.
 _PIECES_BYTES = 8 << 20
 #: Input for each group of anchors; the text around shared anchors is at most a few times as long.
-_GROUP_BYTES = 2 << 20
-_PIECE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("hash", "<u8"), ("at", "<i4"), ("size", "<i4")])
+_GROUP_BYTES = 8 << 20
+#: Text sorted at once; only pieces with one anchor can make it more.
+_SORTED_BYTES = 1 << 20
+_PIECE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("hash", "<u8"), ("anchor", "<u8"), ("at", "<i4"), ("size", "<i4")])
 _SENT = "owner int, pieces binary, text binary, key long, spans array<int>"
 _SCHEMA = pa.schema(
     [("owner", pa.int32()), ("pieces", pa.binary()), ("text", pa.binary()), ("key", pa.int64()), ("spans", pa.list_(pa.int32()))]
@@ -146,6 +148,7 @@ def _send(owners: int):
                 piece = np.zeros(len(first), _PIECE)
                 piece["key"], piece["rank"] = rows["row_key"].to_numpy()[row], rows["rank"].to_numpy()[row]
                 piece["hash"] = range_hashes(prefix_hashes(data, fold_case=False), first, last + LENGTH)
+                piece["anchor"] = anchor
                 piece["at"], piece["size"] = first - offsets[row], last - first + LENGTH
                 owner = np.searchsorted(edges, anchor >> _ROW_BITS, "right") - 1
                 held.append((_gather(data, first, piece["size"]), piece, owner))
@@ -199,6 +202,18 @@ def _judge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     piece = np.concatenate([np.frombuffer(one.as_py(), _PIECE) for one in table["pieces"]])
     text = np.concatenate([np.frombuffer(one.as_py(), np.uint8) for one in table["text"]])
     begins = np.cumsum(piece["size"].astype(np.int64)) - piece["size"]
+    order = np.argsort(piece["anchor"])
+    size = np.cumsum(piece["size"][order].astype(np.int64))
+    new = np.flatnonzero(np.diff(piece["anchor"][order])) + 1
+    full = np.flatnonzero(np.diff(size[new - 1] // _SORTED_BYTES, prepend=0))  # cut between anchors
+    parts = []
+    for some in np.split(order, new[full]):
+        parts += [part.select(["key", "spans"]) for part in _judge_some(text, begins[some], piece[some])]
+    return pa.Table.from_batches(parts, pa.schema([_SCHEMA.field("key"), _SCHEMA.field("spans")]))
+
+
+def _judge_some(text: np.ndarray, begins: np.ndarray, piece: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spans to remove from the rows of some pieces, among them all that share an anchor with one."""
     lowest, which = _lowest_rank(piece)
     again = piece["rank"] > lowest
     # One copy of each text goes into the suffix array, with the smallest rank that has it.
@@ -219,8 +234,7 @@ def _judge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     own = mine[_gather(np.arange(len(mine)), low, high - low)]
     at = np.concatenate([piece["at"][again], piece["at"][own] + offset[run]])
     size = np.concatenate([piece["size"][again], length[run]])
-    parts = [part.select(["key", "spans"]) for part in _spans(np.concatenate([piece[again], piece[own]]), at, at + size)]
-    return pa.Table.from_batches(parts, pa.schema([_SCHEMA.field("key"), _SCHEMA.field("spans")]))
+    yield from _spans(np.concatenate([piece[again], piece[own]]), at, at + size)
 
 
 def repeated_starts(text: np.ndarray, ends: np.ndarray, ranks: np.ndarray) -> np.ndarray:
