@@ -25,6 +25,8 @@ from scorebook.llm.texts import byte_set, prefix_hashes, range_hashes, row_slice
 TABLE = "doc_id long, part int, place long, token_ids array<int>"
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Text encoded at once: each of its distinct words is looked up once.
+ENCODED_BYTES = 3 << 20
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -60,6 +62,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
         whole, *parts = self._ids(["a b\nc", "a", "b", "c"])
         self.remembers = whole == b"".join(parts) and self._ids([" ", "\n"]) == [b"", b""]
         sample = ["Abcde", "THEREFORE,", "Éléphantß!!", "ñandú).", "|", "A"]
@@ -71,8 +74,7 @@ class WordEncoder:
         return [np.array(one.ids, "<i4").tobytes() for one in found]
 
     def _pieces(self, *pieces: str) -> bytes:
-        tokenize = self.tokenizer.model.tokenize
-        ids = [one.id for piece in pieces if piece for one in tokenize(_as_byte_letters(piece.lower()))]
+        ids = [one.id for piece in pieces if piece for one in self.tokenize(_as_byte_letters(piece.lower()))]
         return array("i", ids).tobytes()
 
     def _learn(self, words: dict[int, str]) -> None:
@@ -156,7 +158,7 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts, part, place = encoder(shared.value).encode, TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, last in row_slices(text_bytes(batch["text"])[1]):
+            for first, last in row_slices(text_bytes(batch["text"])[1], ENCODED_BYTES):
                 rows = batch.slice(first, last - first)
                 ids, offsets = encode_texts(rows["text"])
                 ids = np.insert(ids, offsets[1:], end_id)
@@ -172,9 +174,8 @@ def write_tokens(
                 )
                 place += len(rows)
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    ordered = rows.repartitionByRange(shuffle_width(docs), *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(shuffle_width(docs), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(encode, TABLE).write.options(**ORC_OPTIONS).orc(path)
 
 
