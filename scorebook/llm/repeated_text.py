@@ -37,7 +37,7 @@ _PIECES_BYTES = 8 << 20
 _GROUP_BYTES = 8 << 20
 #: Text sorted at once; only pieces with one anchor can make it more.
 _SORTED_BYTES = 1 << 20
-_PIECE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("hash", "<u8"), ("anchor", "<u8"), ("at", "<i4"), ("size", "<i4")])
+_PIECE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("anchor", "<u4"), ("at", "<i4"), ("size", "<i4")])
 _SENT = "owner int, pieces binary, text binary, key long, spans array<int>"
 _SCHEMA = pa.schema(
     [("owner", pa.int32()), ("pieces", pa.binary()), ("text", pa.binary()), ("key", pa.int64()), ("spans", pa.list_(pa.int32()))]
@@ -111,9 +111,10 @@ def _send(owners: int):
     def flush(held: list) -> Iterator[pa.RecordBatch]:
         text = np.concatenate([one[0] for one in held])
         piece = np.concatenate([one[1] for one in held])
+        hashes = np.concatenate([one[3] for one in held])
         owner = np.concatenate([one[2] for one in held])
         begins = np.cumsum(piece["size"].astype(np.int64)) - piece["size"]
-        lowest, _ = _lowest_rank(piece)
+        lowest, _ = _lowest_rank(piece, hashes)
         again = piece["rank"] > lowest
         yield from _spans(piece[again], piece["at"][again], piece["at"][again] + piece["size"][again])
         order = np.flatnonzero(~again)
@@ -147,11 +148,11 @@ def _send(owners: int):
                 first, last, anchor, row = first[keep], last[keep], anchor[keep], row[keep]
                 piece = np.zeros(len(first), _PIECE)
                 piece["key"], piece["rank"] = rows["row_key"].to_numpy()[row], rows["rank"].to_numpy()[row]
-                piece["hash"] = range_hashes(prefix_hashes(data, fold_case=False), first, last + LENGTH)
-                piece["anchor"] = anchor
+                piece["anchor"] = anchor >> np.uint64(20) & np.uint64(0xFFFFFFFF)
                 piece["at"], piece["size"] = first - offsets[row], last - first + LENGTH
                 owner = np.searchsorted(edges, anchor >> _ROW_BITS, "right") - 1
-                held.append((_gather(data, first, piece["size"]), piece, owner))
+                hashes = range_hashes(prefix_hashes(data, fold_case=False), first, last + LENGTH)
+                held.append((_gather(data, first, piece["size"]), piece, owner, hashes))
                 size += len(held[-1][0])
                 if size > _PIECES_BYTES:
                     yield from flush(held)
@@ -167,11 +168,11 @@ def _gather(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return text[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
-def _lowest_rank(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lowest_rank(piece: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each piece the smallest rank among equal pieces, and the number of its text."""
     if not len(piece):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    _, which = np.unique(piece["hash"], return_inverse=True)
+    _, which = np.unique(hashes, return_inverse=True)
     order = np.lexsort((piece["rank"], which))
     first = order[np.flatnonzero(np.diff(which[order], prepend=-1))]
     return piece["rank"][first][which], which
@@ -214,7 +215,9 @@ def _judge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 
 def _judge_some(text: np.ndarray, begins: np.ndarray, piece: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Spans to remove from the rows of some pieces, among them all that share an anchor with one."""
-    lowest, which = _lowest_rank(piece)
+    text = _gather(text, begins, piece["size"])
+    begins = np.cumsum(piece["size"].astype(np.int64)) - piece["size"]
+    lowest, which = _lowest_rank(piece, range_hashes(prefix_hashes(text, False), begins, begins + piece["size"]))
     again = piece["rank"] > lowest
     # One copy of each text goes into the suffix array, with the smallest rank that has it.
     _, one = np.unique(which, return_index=True)
