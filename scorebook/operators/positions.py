@@ -17,13 +17,6 @@ and a window partitioned by a hot key moves that key's rows into one task.
 
 The order should identify rows uniquely, or tie only identical rows; then the
 numbers do not depend on how the input was split.
-
-Per-group numbering (``by`` given) of an input proven small -- a bounded
-count, ``limit(k + 1).count()``, which stops every task after ``k + 1`` rows,
-finds at most ``k`` rows -- uses a plain ``row_number()`` window partitioned by
-the group instead: a group then holds at most ``k`` rows, and the range
-partitioning, staging and offset steps are skipped.  A single global order
-(no ``by``) is always numbered the distributed way, whatever its size.
 """
 
 from __future__ import annotations
@@ -36,8 +29,6 @@ from pyspark.sql import functions as F
 
 from scorebook.session import new_work_dir
 
-# Grouped inputs of at most this many rows are numbered by a window (see above).
-SMALL_INPUT_ROWS = 100_000
 # Target rows per range partition of the distributed path.
 ROWS_PER_RANGE = 2_000_000
 
@@ -58,20 +49,17 @@ def number_rows(
     start: int = 0,
     name: str = "pos",
     partitions: int | None = None,
-    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... within each ``by`` group, following ``order``.
 
     Ascending string columns sort nulls first; pass Column sort expressions
-    (e.g. ``F.col("runs").desc()``) for anything else.  The size check runs at
-    once; for large inputs so do the range sampling and the staging write.
-    ``small_rows`` overrides the size bound of the grouped window path (0 disables it).
+    (e.g. ``F.col("runs").desc()``) for anything else.  The range sampling and the
+    staging write run at once.
     """
     spark = df.sparkSession
     by = list(by)
-    small_rows = SMALL_INPUT_ROWS if small_rows is None else small_rows
-    # Keep the input: the size check, the range sampling and the staging write
-    # would otherwise each recompute it.
+    # Keep the input: the count, the range sampling and the staging write would
+    # otherwise each recompute it.
     ours = not df.is_cached
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if ours else df
 
@@ -79,10 +67,6 @@ def number_rows(
         if ours:
             source.unpersist()
 
-    if by and small_rows and source.limit(small_rows + 1).count() <= small_rows:
-        release()
-        w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(*[_sort_key(o) for o in order])
-        return df.withColumn(name, (F.row_number().over(w) + F.lit(start)).cast("long"))
     sort_exprs = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(o) for o in order]
     if partitions:
         n = partitions

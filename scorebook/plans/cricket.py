@@ -189,11 +189,13 @@ def milestone_innings(
     teams: DataFrame,
     threshold: int = 100,
     balls_col: str = "balls_to_100",
+    min_runs: int = 0,
 ) -> DataFrame:
     """Innings whose running score reaches ``threshold``, ranked within the season
     by balls taken to get there (wides excluded; every other ball, penalties
-    included, counts).  Runs, fours and sixes cover the whole innings."""
-    scorecard = innings_scorecard(deliveries, matches)
+    included, counts).  Runs, fours and sixes cover the whole innings, which must
+    total ``min_runs`` at least."""
+    scorecard = innings_scorecard(deliveries, matches).where(F.col("runs") >= min_runs)
     balls = deliveries.filter(is_not_wide("extra_type"))
     crossing = first_crossing(balls, INNINGS_KEYS, ["over_no", "ball_no"], "batter_runs", threshold)
     rows = crossing.join(scorecard, INNINGS_KEYS, "inner")
@@ -230,8 +232,8 @@ def milestone_innings(
 
 
 def fastest_centuries(deliveries: DataFrame, matches: DataFrame, teams: DataFrame, min_runs: int = 100) -> DataFrame:
-    """Every innings reaching ``min_runs`` (100), ranked within its season by balls taken."""
-    return milestone_innings(deliveries, matches, teams, min_runs, "balls_to_100")
+    """Every century of at least ``min_runs`` runs, ranked within its season by balls taken to reach 100."""
+    return milestone_innings(deliveries, matches, teams, 100, "balls_to_100", min_runs)
 
 
 def fastest_fifties(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:

@@ -14,25 +14,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path from which a stream reads table ``name``, be it one file or a folder of files."""
+    return f"{table_path(root, name)}*"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's declared schema (no inference)."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Large inputs are read as many splits and are returned unchanged (no extra
-    shuffle).  A small input stored as one large row group reads as one task;
-    spreading it lets the CPU-heavy steps after the scan use every core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_deliveries(spark: SparkSession, root: str, raw_extras: bool = False) -> DataFrame:
     """Ball-by-ball rows; empty and 'NA' extra_type read as NULL unless ``raw_extras``."""
     df = read_table(spark, root, "deliveries")

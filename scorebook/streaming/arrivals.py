@@ -24,10 +24,8 @@ from scorebook.schemas import ARRIVAL_EVENTS
 from scorebook.sources import fs
 
 
-def _events_stream(spark: SparkSession, source_dir: str, file_glob: str | None, max_files: int | None) -> DataFrame:
+def _events_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(ARRIVAL_EVENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)
@@ -71,11 +69,10 @@ def start_new_file_arrivals(
     source_dir: str,
     out_dir: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the new-file stream over the notification files under ``source_dir``."""
-    events = _events_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    events = _events_stream(spark, source_dir, max_files_per_trigger)
     return (
         events.writeStream.foreachBatch(lambda df, bid: emit_new_files(df, bid, out_dir))
         .option("checkpointLocation", checkpoint)
@@ -89,19 +86,12 @@ def new_files(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).drop("batch_id")
 
 
-def hourly_counts(events: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+def hourly_counts(events: DataFrame) -> DataFrame:
     """The streaming aggregation: distinct events and their records per UTC hour.
 
-    With ``allowed_lateness`` (e.g. ``"2 days"``) a watermark on event time
-    bounds the state: redeliveries are matched and hours kept open only within
-    that delay, and events later than it are dropped.  Without it every event
-    counts however late, and the state grows with the notifications seen.
+    Every event counts however late, so the state grows with the notifications seen.
     """
-    if allowed_lateness:
-        events = events.withWatermark("event_time", allowed_lateness)
-        once = events.dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        once = events.dropDuplicates(["event_id"])
+    once = events.dropDuplicates(["event_id"])
     with_records = once.withColumn("__n", F.coalesce(F.size(records("body")), F.lit(0)))
     with_records = with_records.withColumn("__n", F.when(F.col("__n") < 0, 0).otherwise(F.col("__n")))
     return with_records.groupBy(F.window("event_time", "1 hour")).agg(
@@ -114,12 +104,10 @@ def start_hourly_arrivals(
     source_dir: str,
     out_dir: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Start the hourly notification monitor; ``allowed_lateness`` bounds its state."""
-    counts = hourly_counts(_events_stream(spark, source_dir, file_glob, max_files_per_trigger), allowed_lateness)
+    """Start the hourly notification monitor."""
+    counts = hourly_counts(_events_stream(spark, source_dir, max_files_per_trigger))
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.select(

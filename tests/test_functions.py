@@ -6,7 +6,6 @@ from scorebook.functions.cricket import extra_kind, is_ball_faced, is_not_wide,
 from scorebook.functions.dates import utc_date, utc_month
 from scorebook.functions.files import file_stem, file_suffix
 from scorebook.session import new_work_dir, shared_root
-from scorebook.sources.tables import spread
 
 
 def test_file_suffix_and_stem_of_odd_keys(spark):
@@ -43,12 +42,6 @@ def test_utc_calendar_fields_ignore_the_session_time_zone(spark):
     assert (str(row.d), row.m, str(row.local)) == ("2024-01-31", "2024-01", "2024-02-01")
 
 
-def test_spread_leaves_many_split_inputs_alone(spark):
-    wide = spark.range(1000).repartition(64)
-    assert spread(wide) is wide
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
 
 def test_work_folders_live_under_the_checkpoint_folder(spark):
     root = shared_root(spark)

@@ -22,10 +22,9 @@ def _numbering_input(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "g string, v int, id int")
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_number_rows_matches_row_number(spark, small_rows):
+def test_number_rows_matches_row_number(spark):
     df = _numbering_input(spark)
-    got = number_rows(df, [F.col("v").desc_nulls_last(), "id"], by=["g"], start=0, partitions=7, small_rows=small_rows)
+    got = number_rows(df, [F.col("v").desc_nulls_last(), "id"], by=["g"], start=0, partitions=7)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "id")
     want = df.withColumn("pos", F.row_number().over(w))
     assert sorted(map(tuple, got.select("g", "id", "pos").collect())) == sorted(
@@ -33,11 +32,10 @@ def test_number_rows_matches_row_number(spark, small_rows):
     )
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_number_rows_global_is_gap_free_and_independent_of_partitioning(spark, small_rows):
+def test_number_rows_global_is_gap_free_and_independent_of_partitioning(spark):
     df = _numbering_input(spark, n=2000, seed=3)
-    a = number_rows(df, ["v", "id"], start=100, partitions=5, small_rows=small_rows)
-    b = number_rows(df.repartition(13), ["v", "id"], start=100, partitions=11, small_rows=small_rows)
+    a = number_rows(df, ["v", "id"], start=100, partitions=5)
+    b = number_rows(df.repartition(13), ["v", "id"], start=100, partitions=11)
     ids = sorted(r.pos for r in a.collect())
     assert ids == list(range(101, 2101))
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
@@ -88,7 +86,7 @@ def test_first_crossing_and_positions_match_brute_force(spark):
 
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "g string, v int")
-    assert number_rows(df, ["v"], small_rows=0).count() == 0
+    assert number_rows(df, ["v"]).count() == 0
     assert number_rows(df, ["v"], by=["g"]).count() == 0
 
 
@@ -112,7 +110,7 @@ def test_posting_a_batch_where_a_third_of_rows_are_copies(spark):
 def test_number_rows_keeps_a_callers_cache(spark):
     df = _numbering_input(spark, n=500).cache()
     df.count()
-    number_rows(df, ["v", "id"], small_rows=0).count()
+    number_rows(df, ["v", "id"]).count()
     number_rows(df, ["v", "id"], by=["g"]).count()
     assert df.is_cached
     df.unpersist()

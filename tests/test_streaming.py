@@ -8,6 +8,7 @@ import pytest
 from oracle import assert_same, data_dir
 from pyspark.sql import functions as F
 
+from scorebook.jobs import arrivals as arrival_jobs
 from scorebook.jobs.sql import result_sql
 from scorebook.schemas import ARRIVAL_EVENTS, SALES_FEED
 from scorebook.sources.ledger_store import LedgerStore
@@ -147,11 +148,14 @@ def test_inbox_ingest_reads_parquet_and_avro_files_in_arrival_order(spark, local
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_hourly_arrivals_with_a_lateness_bound_runs_and_counts_on_time_events(spark, local_work):
+@pytest.mark.parametrize("job, table", [
+    (arrival_jobs.new_file_arrivals_stream, "arrival_events"),
+    (arrival_jobs.hourly_file_arrivals, "arrival_events"),
+    (arrival_jobs.ledger_ingest_stream, "sales_feed"),
+])
+def test_streams_read_a_table_of_several_files(spark, workdir, job, table):
     root = data_dir("sf0.001")
-    events = spark.read.schema(ARRIVAL_EVENTS).parquet(f"{root}/arrival_events.parquet")
-    publish(land_chunks(spark, events, "received_at", "event_id", 1, f"{local_work}/events"))
-    S.start_hourly_arrivals(
-        spark, f"{local_work}/events", f"{local_work}/out", f"{local_work}/ckpt", allowed_lateness="3650 days"
-    ).awaitTermination()
-    assert_same(S.hourly_arrivals(spark, f"{local_work}/out"), root, result_sql("hourly_file_arrivals"))
+    for name in ("arrival_events", "sales_feed", "ledger", "accounts"):
+        parts = spark.read.parquet(f"{root}/{name}.parquet")
+        (parts.repartition(3) if name == table else parts).write.parquet(f"{workdir}/{name}.parquet")
+    assert sorted(map(str, job(spark, workdir).collect())) == sorted(map(str, job(spark, root).collect()))
