@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.plans import checks
+from scorebook.plans import checks, cricket_tables
 from scorebook.sources.tables import read_deliveries, read_matches, read_table
 
 
@@ -31,3 +31,8 @@ def extra_type_profile(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_team_names(spark: SparkSession, root: str) -> DataFrame:
     """Team names without a short code."""
     return checks.unmapped_team_names(read_matches(spark, root), read_table(spark, root, "teams"))
+
+
+def match_result_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the balls of each match bear out its recorded winner and margin."""
+    return cricket_tables.result_check(read_deliveries(spark, root), read_matches(spark, root))

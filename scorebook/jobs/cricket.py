@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.plans import cricket
+from scorebook.plans import cricket, cricket_tables
 from scorebook.session import new_work_dir
 from scorebook.sources.sinks import write_season_reports
 from scorebook.sources.tables import read_deliveries, read_matches, read_table
@@ -53,7 +53,8 @@ def fastest_centuries(spark: SparkSession, root: str, min_runs: int = 100) -> Da
 def fastest_centuries_one_year(spark: SparkSession, root: str, year: int = 2008) -> DataFrame:
     """Fastest centuries of one calendar year (2008 by default)."""
     d, m = _inputs(spark, root)
-    return cricket.fastest_centuries(d, cricket.in_calendar_year(m, year), read_table(spark, root, "teams"))
+    chosen = cricket.in_calendar_year(m, year)
+    return cricket.fastest_centuries(cricket.balls_of(d, chosen), chosen, read_table(spark, root, "teams"))
 
 
 def fastest_fifties(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +88,21 @@ def most_wickets(spark: SparkSession, root: str) -> DataFrame:
     return cricket.most_wickets(*_inputs(spark, root))
 
 
+def season_bowling_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Bowling table per season: balls, runs conceded, wickets and economy."""
+    return cricket_tables.bowling_figures(*_inputs(spark, root))
+
+
+def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that each batting pair added for each wicket of an innings."""
+    return cricket_tables.partnerships(*_inputs(spark, root))
+
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League table of every season with points and net run rate."""
+    return cricket_tables.standings(*_inputs(spark, root))
+
+
 def top_innings_scores(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` highest individual innings of each season."""
     return cricket.top_innings(*_inputs(spark, root), n=n)

@@ -15,6 +15,7 @@ from scorebook.plans.setup import seed_reference_tables as seed_tables
 from scorebook.schemas import ACCOUNTS_TABLE
 from scorebook.session import new_work_dir
 from scorebook.sources.keyed import KeyedTable
+from scorebook.sources.sinks import write_rejects
 from scorebook.sources.tables import read_table
 
 
@@ -42,11 +43,15 @@ def expand_ledger_legs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def post_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The whole feed posted as one batch, numbered after the ledger's highest id."""
+def post_ledger(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """The whole feed posted as one batch, numbered after the ledger's highest id.
+
+    Rejected rows are written with their ``reject_reason`` as header CSV to
+    ``rejects_path`` (by default a new folder under the session's work folder)."""
     accounts = read_table(spark, root, "accounts")
     start = L.high_water_mark(read_table(spark, root, "ledger"))
-    entries, _ = L.post(_feed(spark, root), L.posting_accounts(accounts), start)
+    entries, rejects = L.post(_feed(spark, root), L.posting_accounts(accounts), start)
+    write_rejects(rejects, rejects_path or new_work_dir(spark, "rejects"))
     return entries
 
 
@@ -140,6 +145,11 @@ def ledger_id_gaps(spark: SparkSession, root: str) -> DataFrame:
     return R.id_gaps(read_table(spark, root, "ledger"))
 
 
+def ledger_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Entries, id range, total, replays and gaps of every posting batch."""
+    return R.batch_audit(read_table(spark, root, "ledger_store"))
+
+
 def reposted_sales(spark: SparkSession, root: str) -> DataFrame:
     """Source transactions that hold more than three ledger entries."""
     return R.reposted_sales(read_table(spark, root, "ledger"))

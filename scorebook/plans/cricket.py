@@ -61,6 +61,11 @@ def enriched_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return deliveries.join(m, "match_id", "inner").select(*cols)
 
 
+def balls_of(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ball rows of chosen matches, picked before anything is aggregated."""
+    return deliveries.join(matches.select("match_id"), "match_id", "left_semi")
+
+
 def innings_scorecard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per batter innings (match, innings, batter): runs, balls faced,
     fours, sixes and dismissals, with batting side, opponent, venue and date.
@@ -158,7 +163,8 @@ def season_label_leaderboard(
     deliveries: DataFrame, matches: DataFrame, label: str = "2007/08", avg_basis: str = "dismissals"
 ) -> DataFrame:
     """The season table for matches whose season label equals ``label`` exactly."""
-    return season_leaderboard(deliveries, matches.filter(F.col("season") == label), avg_basis)
+    chosen = matches.filter(F.col("season") == label)
+    return season_leaderboard(balls_of(deliveries, chosen), chosen, avg_basis)
 
 
 def career_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -194,9 +200,14 @@ def milestone_innings(
     """Innings whose running score reaches ``threshold``, ranked within the season
     by balls taken to get there (wides excluded; every other ball, penalties
     included, counts).  Runs, fours and sixes cover the whole innings, which must
-    total ``min_runs`` at least."""
-    scorecard = innings_scorecard(deliveries, matches).where(F.col("runs") >= min_runs)
-    balls = deliveries.filter(is_not_wide("extra_type"))
+    total ``min_runs`` at least.
+
+    Innings that total less than the threshold are dropped first, so only the balls
+    of the few others are put in order."""
+    staged = new_work_dir(deliveries.sparkSession, "milestone_innings")
+    innings_scorecard(deliveries, matches).where(F.col("runs") >= max(min_runs, threshold)).write.parquet(staged)
+    scorecard = deliveries.sparkSession.read.parquet(staged)
+    balls = deliveries.filter(is_not_wide("extra_type")).join(scorecard.select(*INNINGS_KEYS), INNINGS_KEYS, "left_semi")
     crossing = first_crossing(balls, INNINGS_KEYS, ["over_no", "ball_no"], "batter_runs", threshold)
     rows = crossing.join(scorecard, INNINGS_KEYS, "inner")
     rows = with_team_code(rows, "opponent", teams, "against")

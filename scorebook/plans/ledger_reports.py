@@ -7,13 +7,12 @@ dimension tables (accounts, source systems) are joined after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import parse_sale_date, utc_date, utc_month
 from scorebook.functions.files import file_format, file_suffix
 from scorebook.functions.hashing import voucher_hash
-from scorebook.operators.positions import number_rows
 from scorebook.plans.ledger import classify, reject_reason
 
 
@@ -59,16 +58,15 @@ def sales_totals_by_code(sales_feed: DataFrame) -> DataFrame:
 
 
 def duplicate_sales(sales_feed: DataFrame) -> DataFrame:
-    """Sale ids seen in more than one feed row, with their file and amount variety."""
-    return (
-        sales_feed.filter(F.col("trn_ref_id").isNotNull())
-        .groupBy("trn_ref_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("source_file").alias("files"),
-            F.count_distinct("trn_amount").alias("amounts"),
-        )
-        .filter(F.col("rows") > 1)
+    """Sale ids seen in more than one feed row, with their file and amount variety.
+
+    The repeated ids are found first, so only their rows take part in the distinct counts."""
+    sales = sales_feed.filter(F.col("trn_ref_id").isNotNull()).select("trn_ref_id", "source_file", "trn_amount")
+    repeated = sales.groupBy("trn_ref_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    return sales.join(repeated, "trn_ref_id", "left_semi").groupBy("trn_ref_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_file").alias("files"),
+        F.count_distinct("trn_amount").alias("amounts"),
     )
 
 
@@ -170,23 +168,67 @@ def daily_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+#: Ids compared in one window; a bucket holds no more distinct ids than this.
+IDS_PER_BUCKET = 1_000_000
+
+
 def id_gaps(ledger: DataFrame, key: str = "txn_id") -> DataFrame:
     """Every run of missing ids between the lowest and the highest.
 
-    Distinct ids are numbered in order (distributed, see ``number_rows``);
-    each id is then paired with the next one by an equi-join on the number, so
-    no step needs all ids in one task."""
+    Neighbours are compared inside fixed id ranges; what lies between two ranges
+    follows from their ends, one row per million ids."""
     ids = ledger.select(F.col(key).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    numbered = number_rows(ids, ["id"], name="n")
-    following = numbered.select(F.col("id").alias("next_id"), (F.col("n") - 1).alias("n"))
-    pairs = numbered.join(following, "n", "inner")
-    return pairs.filter(F.col("next_id") > F.col("id") + 1).select(
+    ids = ids.withColumn("bucket", F.floor(F.col("id") / IDS_PER_BUCKET))
+    inside = ids.select("id", F.lead("id").over(Window.partitionBy("bucket").orderBy("id")).alias("next_id"))
+    ends = ids.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    between = ends.select(F.col("last").alias("id"), F.lead("first").over(Window.orderBy("bucket")).alias("next_id"))
+    return inside.unionByName(between).filter(F.col("next_id") > F.col("id") + 1).select(
         (F.col("id") + 1).alias("gap_start"),
         (F.col("next_id") - 1).alias("gap_end"),
         (F.col("next_id") - F.col("id") - 1).alias("missing"),
     )
 
 
+def batch_audit(store: DataFrame) -> DataFrame:
+    """Per posting batch: entries, id range, total, copies and gaps, and what earlier batches also hold."""
+    order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per batch
+
+    def held_before(keys: list[str]) -> Column:
+        return F.col("batch_id") > F.min("batch_id").over(Window.partitionBy(*keys))
+
+    ids = store.groupBy("batch_id", "txn_id").agg(F.count(F.lit(1)).alias("copies"), F.sum("txn_amt").alias("amt"))
+    per_batch = (
+        ids.withColumn("again", held_before(["txn_id"]))
+        .groupBy("batch_id")
+        .agg(
+            F.sum("copies").alias("entries"),
+            F.count(F.lit(1)).alias("ids"),
+            F.min("txn_id").alias("first_txn_id"),
+            F.max("txn_id").alias("last_txn_id"),
+            F.sum("amt").cast("decimal(28,2)").alias("posted_total"),
+            F.count_if("again").alias("replayed_ids"),
+        )
+    )
+    sale = ["source_system_id", "source_system_txn_id"]
+    sales = store.filter(F.col("source_system_txn_id").isNotNull()).select("batch_id", *sale).distinct()
+    reposted = sales.withColumn("again", held_before(sale)).groupBy("batch_id").agg(
+        F.count_if("again").alias("reposted_sales")
+    )
+    gap = F.col("first_txn_id") - F.max("last_txn_id").over(order) - 1
+    return per_batch.join(reposted, "batch_id", "left").select(
+        "batch_id",
+        "entries",
+        "first_txn_id",
+        "last_txn_id",
+        "posted_total",
+        (F.col("entries") - F.col("ids")).alias("extra_copies"),
+        (F.col("last_txn_id") - F.col("first_txn_id") + 1 - F.col("ids")).alias("missing_ids"),
+        F.when(gap < 0, 0).otherwise(gap).alias("gap_before"),
+        "replayed_ids",
+        F.coalesce("reposted_sales", F.lit(0)).cast("long").alias("reposted_sales"),
+    )
+
+
 def reposted_sales(ledger: DataFrame) -> DataFrame:
     """Source transactions holding more than three ledger entries."""
     return (

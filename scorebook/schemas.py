@@ -99,6 +99,8 @@ LEDGER = T.StructType(
     ]
 )
 
+LEDGER_STORE = T.StructType([T.StructField("batch_id", T.LongType()), *LEDGER.fields])
+
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
 ACCOUNTS = T.StructType(
@@ -129,6 +131,7 @@ TABLES = {
     "sales_feed": SALES_FEED,
     "arrival_events": ARRIVAL_EVENTS,
     "ledger": LEDGER,
+    "ledger_store": LEDGER_STORE,
     "accounts": ACCOUNTS,
     "account_updates": ACCOUNT_UPDATES,
     "source_systems": SOURCE_SYSTEMS,

@@ -1,11 +1,8 @@
 """Streaming jobs over storage notifications.
 
 * :func:`start_new_file_arrivals` emits each arrived file once, however often
-  its notification is redelivered.  Within a micro-batch the earliest sighting
-  of each file is found by an aggregation (combined map-side, so a key
-  redelivered many times does not gather in one task); sightings of files
-  emitted by earlier batches are dropped by an anti-join against the emitted
-  table, which together with the source checkpoint is the stream's state.
+  its notification is redelivered.  The files seen so far are the groups of a
+  streaming aggregation, kept in its checkpointed state.
 * :func:`start_hourly_arrivals` counts notifications and file records per
   UTC hour of event time.  There is no watermark: a notification counts in its
   hour however late it arrives, so the dedup and window state are kept for
@@ -21,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.functions.events import records
 from scorebook.plans.arrivals import arrival_records
 from scorebook.schemas import ARRIVAL_EVENTS
-from scorebook.sources import fs
 
 
 def _events_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
@@ -31,39 +27,27 @@ def _events_stream(spark: SparkSession, source_dir: str, max_files: int | None)
     return reader.parquet(source_dir)
 
 
-def first_sightings(batch: DataFrame) -> DataFrame:
-    """Per (bucket, file_key) in a batch: the earliest received row naming it
-    (smallest event_id on ties) with that row's event time."""
-    recs = arrival_records(batch)
-    first = recs.groupBy("bucket", "file_key").agg(
-        F.min(F.struct("received_at", "event_id", "event_time")).alias("__first")
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Stream of the files first named in each micro-batch: per (bucket, file_key) the
+    earliest received row naming it (smallest event_id on ties).
+
+    A group is new when the earliest batch time it has seen is that of the running
+    batch, which a replayed batch keeps.
+    """
+    named = arrival_records(events).withColumn("batch_time", F.current_timestamp())
+    files = named.groupBy("bucket", "file_key").agg(
+        F.min(F.struct("received_at", "event_id", "event_time")).alias("first"),
+        F.min("batch_time").alias("seen_at"),
     )
-    return first.select(
+    return files.filter(F.col("seen_at") == F.current_timestamp()).select(
         "bucket",
         "file_key",
-        F.col("__first.received_at").alias("first_received_at"),
-        F.col("__first.event_id").alias("first_event_id"),
-        F.col("__first.event_time").alias("first_event_time"),
+        F.col("first.received_at").alias("first_received_at"),
+        F.col("first.event_id").alias("first_event_id"),
+        F.col("first.event_time").alias("first_event_time"),
     )
 
 
-def emit_new_files(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write this micro-batch's files not emitted by an earlier batch (``foreachBatch`` body)."""
-    spark = batch.sparkSession
-    fresh = first_sightings(batch)
-    earlier = [
-        int(n.split("=", 1)[1])
-        for n in fs.child_dirs(spark, out_dir)
-        if n.startswith("batch_id=") and int(n.split("=", 1)[1]) < batch_id
-    ]
-    if earlier:
-        seen = spark.read.option("basePath", out_dir).parquet(out_dir).filter(F.col("batch_id") < batch_id)
-        # null-safe key match: a bucket or key may be NULL in a record
-        cond = fresh["bucket"].eqNullSafe(seen["bucket"]) & fresh["file_key"].eqNullSafe(seen["file_key"])
-        fresh = fresh.join(seen.select("bucket", "file_key"), cond, "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-
 def start_new_file_arrivals(
     spark: SparkSession,
     source_dir: str,
@@ -72,9 +56,10 @@ def start_new_file_arrivals(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the new-file stream over the notification files under ``source_dir``."""
-    events = _events_stream(spark, source_dir, max_files_per_trigger)
+    files = first_sightings(_events_stream(spark, source_dir, max_files_per_trigger))
     return (
-        events.writeStream.foreachBatch(lambda df, bid: emit_new_files(df, bid, out_dir))
+        files.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "deliveries", "matches", "teams", "sales_feed", "arrival_events",
-    "ledger", "accounts", "account_updates", "source_systems",
+    "ledger", "ledger_store", "accounts", "account_updates", "source_systems",
 ]
 
 
