@@ -88,6 +88,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(hashes, begin, rows[begin], starts[begin], ends[last])
 
 
+def split_texts(texts: pa.Array) -> Words:
+    """The words of all texts, split a slice at a time: the working tables are many times as large as the text."""
+    data, offsets = text_bytes(texts)
+    parts, words = [split_words(data[:0], offsets[:1])], 0
+    for first, last in row_slices(offsets):
+        part = offsets[first : last + 1]
+        found = split_words(data[part[0] : part[-1]], part - part[0])
+        begins, ends = found.begins + part[0], found.ends + part[0]
+        parts.append(Words(found.hashes, found.sentences + words, found.rows + first, begins, ends))
+        words += len(found.hashes)
+    return Words(*(np.concatenate([getattr(one, name) for one in parts]) for name in Words.__dataclass_fields__))
+
+
 def train(
     texts: pa.Array, labels: np.ndarray, weights: np.ndarray, steps: int = 300, sparsity: float = 2e-5
 ) -> SentenceModel:
@@ -95,7 +108,7 @@ def train(
 
     Without texts of both labels nothing is learned and every text scores near 0.
     """
-    found = split_words(*text_bytes(texts))
+    found = split_texts(texts)
     sentence = np.repeat(np.arange(len(found.rows)), np.diff(np.append(found.sentences, len(found.hashes))))
     vocabulary, word = np.unique(found.hashes, return_inverse=True)
     pairs = np.unique(word * len(texts) + found.rows[sentence]) if len(word) else word
