@@ -46,6 +46,17 @@ def test_benchmark_passages(spark, docs):
     assert decontaminate.benchmark_overlap(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_benchmark_in_parts_finds_the_same(spark, docs, rows):
+    texts = [text.split() for _, text in rows if text and len(text.split()) > 20]
+    passages = [" ".join(words[k : k + 18]) for k in (0, 6, 12) for words in texts[:12]]
+    items = spark.createDataFrame([*enumerate(passages), (99, "one"), (98, None)], "item_id long, text string")
+    whole, parts = (
+        sorted(tuple(row) for row in decontaminate.benchmark_overlap(docs, items, keep=["doc_id"], part_bytes=size).collect())
+        for size in (10**6, 1200)
+    )
+    assert whole == parts and max(row[2] for row in whole) >= 30
+
+
 def test_shards_have_equal_bytes(docs, rows, nothing):
     small = docs.where("length(text) < 1000 or text is null")
     placed = sharding.shard_by_bytes(small, 4).collect()
