@@ -16,6 +16,8 @@ from scorebook.sources.tables import table_path
 
 #: Share of the tokens left by the filters that the mix may use.
 MIX_SHARE = 0.8
+#: Column that holds a row's key within a stage.
+ROW_KEY = "_row_key"
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,14 +26,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return scored.where("score >= 0.5").select("doc.*")
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add a key that tells rows apart by id and text, since ids may be missing or used twice."""
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, the one with the smallest key.
 
-    Of rows that repeat an id one stays; rows without an id cannot be told apart and go.
+    Ids may be missing or repeated; of rows with the same id and text one stays.
     """
-    groups = jaccard_join.near_duplicates(docs)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    keyed = _with_key(docs)
+    groups = jaccard_join.near_duplicates(keyed, ROW_KEY)
+    kept = groups.select(F.col("component_id").alias("kept_key")).distinct()
+    return keyed.join(kept, F.col(ROW_KEY) == F.col("kept_key"), "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +50,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out domains, languages and sources; no document is repeated."""
-    return mixing.mix(docs, jobs.source_tree(), MIX_SHARE).select("doc.*")
+    return mixing.mix(_with_key(docs), jobs.source_tree(), MIX_SHARE, id_column=ROW_KEY).select("doc.*").drop(ROW_KEY)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,6 +82,18 @@ def test_shortage_goes_to_siblings_first(spark, nothing):
     assert mixing.mix(nothing, {"source": F.col("source")}, 0.5).count() == 0
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{word}{k}" for word in "one two three four five six seven".split()) for k in range(40)]
+    table = [(None if k % 2 else 7, text, "en", "s") for k, text in enumerate([*texts, texts[0], texts[1]])]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.text for row in kept.collect()) == sorted(texts)
+    # The mix takes its share of them, not all or none.
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id is null"), "")
+    assert mixed.columns == docs.columns and 12 <= mixed.count() < 21
+
+
 def test_pipeline_stages(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
