@@ -137,5 +137,5 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How usual each document's word pairs are in the rest of the corpus."""
+    """How usual each document's runs of up to three words are in the rest of the corpus."""
     return ngram_model.score_documents(_table(spark, root, "documents"))

@@ -22,7 +22,7 @@ from scorebook.llm.exchange import owner_starts, slices
 from scorebook.llm.staging import shuffle_width
 from scorebook.llm.texts import byte_set, gram_hashes, row_slices, text_bytes, word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 HASH_BITS = 64
 #: Documents of a block are counted together; a block holds about so many bytes of text.
