@@ -61,19 +61,23 @@ def chunked(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     room = (counts - 1) * STRIDE + WIDTH
     begins = np.cumsum(room) - room
     symbols = np.full(int(room.sum()), _PAD, np.int64)
-    symbols[np.arange(len(data)) + np.repeat(begins - offsets[:-1], sizes)] = data + 256 * _echoes(data)
+    symbols[np.arange(len(data)) + np.repeat(begins - offsets[:-1], sizes)] = data + 256 * _echoes(data, offsets)
     chunks = np.concatenate([[0], np.cumsum(counts)])
     starts = np.arange(chunks[-1]) * STRIDE + np.repeat(begins - chunks[:-1] * STRIDE, counts)
     return symbols, starts, chunks
 
 
-def _echoes(data: np.ndarray) -> np.ndarray:
-    """1 where the four bytes from here on also start at most LONGEST_ECHO bytes earlier."""
+def _echoes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """1 where the four bytes from here on also start at most LONGEST_ECHO bytes earlier in the same row."""
     found = np.zeros(len(data), bool)
     if len(data) > 4:
+        sizes = np.diff(offsets)
+        place = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
         four = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 4)).view("<u4").ravel()
+        before = np.minimum(place, LONGEST_ECHO).astype(np.uint8)[: len(four)]
         for lag in range(1, min(LONGEST_ECHO + 1, len(four))):
-            found[lag : len(four)] |= four[lag:] == four[:-lag]
+            found[lag : len(four)] |= (four[lag:] == four[:-lag]) & (before[lag:] >= lag)
+        found &= place + 4 <= np.repeat(sizes, sizes)
     return found.astype(np.int64)
 
 

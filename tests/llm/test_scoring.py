@@ -5,6 +5,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorebook.llm import jobs, quality, toxicity
@@ -70,6 +72,13 @@ def test_untrained_models_score_odd_texts(spark, docs, nothing):
         assert scored(nothing).count() == 0
 
 
+def test_quality_does_not_depend_on_neighbours():
+    network = quality.train(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
+    texts = ["A short text, once.", "abc", "", "abcabcabcabc", "c", "A short text, once.", *["ends in the same way"] * 4, None, "way"]
+    alone = [network.score(pa.array([text], pa.string()))[0] for text in texts]
+    assert network.score(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
+
+
 def test_offending_sentences_are_located(spark):
     # Made up for the test: "grob" marks the toxic documents.
     texts = [f"Été number {k}. {'You grob one!' if k % 2 else 'You kind one!'} Fine {k % 7} day." for k in range(200)]
