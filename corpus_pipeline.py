@@ -7,6 +7,8 @@ that a failed run loses one stage at most and no stage is computed twice.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,15 @@ ROW_KEY = "_row_key"
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality network finds more likely bad than good."""
-    scored = quality.score_quality(docs, jobs.quality_network(spark, sf_dir))
+    """Drop documents that the quality network finds more likely bad than good.
+
+    Without labelled examples of both kinds nothing tells them apart, and all documents stay.
+    """
+    texts, labels, weights = jobs.quality_sample(spark, sf_dir)
+    if len(set(labels.tolist())) < 2:
+        warnings.warn("no labelled examples of both good and bad text: the quality filter keeps all documents")
+        return docs
+    scored = quality.score_quality(docs, quality.train(texts, labels, weights))
     return scored.where("score >= 0.5").select("doc.*")
 
 

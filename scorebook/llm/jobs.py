@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,16 +102,16 @@ def _id_remainder(of: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(of))
 
 
-def quality_network(spark: SparkSession, root: str) -> quality.ByteNetwork:
-    """The quality network, fitted to a bounded sample of labelled documents."""
+def quality_sample(spark: SparkSession, root: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The bounded sample of labelled documents that the quality network is fitted to."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    return quality.train(*labelled_sample(docs, labels, "quality", _id_remainder(3) != 1))
+    return labelled_sample(docs, labels, "quality", _id_remainder(3) != 1)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is good text; a third of all documents never lends its labels to the training."""
     docs = _table(spark, root, "documents")
-    scored = quality.score_quality(docs, quality_network(spark, root), keep=["doc_id"])
+    scored = quality.score_quality(docs, quality.train(*quality_sample(spark, root)), keep=["doc_id"])
     return _predictions(scored.select("doc.doc_id", "score"), _id_remainder(3) == 1)
 
 

@@ -94,6 +94,14 @@ def test_documents_without_an_id_of_their_own_stay(spark):
     assert mixed.columns == docs.columns and 12 <= mixed.count() < 21
 
 
+@pytest.mark.parametrize("known", [[], [(1, None)], [(0, 0), (2, 0), (3, 0)]])
+def test_quality_filter_without_examples_keeps_all(spark, docs, tmp_path, known):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(known, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.warns(UserWarning, match="keeps all documents"):
+        assert corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_pipeline_stages(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
