@@ -42,7 +42,9 @@ _SENT = pa.schema(
 )
 _SENT_DDL = "sender long, owner long, code binary, holders binary, rows binary"
 SetFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray | None]]
-_ROW = np.dtype([("id", "<i8"), ("known", "?"), ("size", "<i8"), ("words", "<i8"), ("sent", "?")])
+#: Sets of at most so many shingles are linked only if they are equal.
+_FEW = 3
+_ROW = np.dtype([("id", "<i8"), ("known", "?"), ("size", "<i8"), ("words", "<i8"), ("sum", "<u8"), ("sent", "?")])
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -77,10 +79,12 @@ def shared_members(rows: DataFrame, sets: SetFunction, owners: int, percent: int
     """Hash every text's members and find those that other rows have too.
 
     ``rows`` has ``doc_id`` and ``text``; ``sets`` is a function like ``shingle_sets``,
-    whose second result may be None: then no two rows are taken for the same.
+    whose second result may be None: then no two rows are taken for the same, and
+    members are told apart by ``HASH_BITS`` bits only.
     Returns for each row ``doc_id``, ``n_shingles`` (members), ``words`` (the row's own
     hash) and, when at least ``percent`` of its members and at least one are shared,
-    ``shared``: their hashes of ``HASH_BITS`` bits, rarest first.
+    ``shared``: their hashes of ``HASH_BITS`` bits, rarest first.  Where a row has few
+    members, the other bits come from the sum of all its hashes, so that only equal sets agree.
     """
     answers = rows.mapInArrow(_send(owners, sets), _SENT_DDL).groupBy("owner").applyInArrow(_answer(owners), _SENT_DDL)
     return answers.groupBy("sender").applyInArrow(
@@ -89,8 +93,11 @@ def shared_members(rows: DataFrame, sets: SetFunction, owners: int, percent: int
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(shingle hash, row) packed in one integer each, distinct and sorted; and a hash of each row's words (0: none)."""
-    packed, whole = [], np.zeros(len(texts), np.uint64)
+    """(shingle hash, row) packed in one integer each, distinct and sorted; and what is known of each row.
+
+    That is a hash of its words (0: none), and the number and sum of its distinct shingle hashes of 64 bits.
+    """
+    packed, whole, info = [], np.zeros(len(texts), np.uint64), np.zeros(len(texts), _ROW)
     data, offsets = text_bytes(texts)
     for first, last in row_slices(offsets):
         part = offsets[first : last + 1]
@@ -106,23 +113,29 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         short = some[counts[some] < SHINGLE_WORDS]
         hashes = np.concatenate([grams, whole[first + short]])
         rows = np.concatenate([np.repeat(np.arange(last - first), np.diff(gram_starts)), short]) + first
+        order = np.argsort(hashes, kind="stable")  # equal hashes of a row become neighbours
+        hashes, rows = hashes[order], rows[order]
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))
+        hashes, rows = hashes[new], rows[new]
+        info["size"] += np.bincount(rows, minlength=len(texts))
+        np.add.at(info["sum"], rows, hashes)
         packed.append(np.unique(hashes >> np.uint64(_ROW_BITS) << np.uint64(_ROW_BITS) | rows.astype(np.uint64)))
-    return np.sort(np.concatenate(packed)) if packed else np.zeros(0, np.uint64), whole
+    info["words"] = whole.view(np.int64)
+    return np.sort(np.concatenate(packed)) if packed else np.zeros(0, np.uint64), info
 
 
 def _send(owners: int, sets: SetFunction):
     """Each distinct hash goes to its owner once, with the row that holds it or, if several do, with their number."""
 
-    def flush(ids: list, packed: list, words: list, sender: int) -> Iterator[pa.RecordBatch]:
-        ids, words = pa.concat_arrays(ids), np.concatenate(words)
-        _, first = np.unique(words, return_index=True)
-        sends = np.zeros(len(words), bool)
+    def flush(ids: list, packed: list, infos: list, sender: int) -> Iterator[pa.RecordBatch]:
+        ids, info = pa.concat_arrays(ids), np.concatenate(infos)
+        _, first = np.unique(info["words"], return_index=True)
+        sends = np.zeros(len(info), bool)
         sends[first] = True
         every = np.sort(np.concatenate(packed))
         row = (every & np.uint64(_EVERYONE)).astype(np.int64)
-        info = np.zeros(len(words), _ROW)
         info["id"], info["known"] = ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)
-        info["size"], info["words"], info["sent"] = np.bincount(row, minlength=len(words)), words.view(np.int64), sends
+        info["sent"] = sends
         every, row = every[sends[row]], row[sends[row]]
         hashes = every >> np.uint64(_ROW_BITS)
         start = np.flatnonzero(np.diff(hashes, prepend=np.uint64(1 << 63)))
@@ -136,20 +149,24 @@ def _send(owners: int, sets: SetFunction):
             yield _sent(sender, owner, code, holder[low:high].tobytes(), counts.tobytes())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packed, words, rows, held = [], [], [], 0, 0
+        ids, packed, infos, rows, held = [], [], [], 0, 0
         sender = TaskContext.get().partitionId() << 24
         for batch in batches:
             for first, last in row_slices(text_bytes(batch["text"])[1]):
-                found, whole = sets(batch["text"][first:last])
+                found, info = sets(batch["text"][first:last])
+                if info is None:
+                    info = np.zeros(last - first, _ROW)
+                    info["words"] = np.arange(rows, rows + last - first)
+                    info["size"] = np.bincount((found & np.uint64(_EVERYONE)).astype(np.int64), minlength=last - first)
                 ids.append(batch["doc_id"][first:last])
                 packed.append(found + np.uint64(rows))
-                words.append(np.arange(rows, rows + last - first, dtype=np.uint64) if whole is None else whole)
+                infos.append(info)
                 rows, held = rows + last - first, held + len(found)
                 if held >= _SHINGLES_PER_SENDER or rows >= _EVERYONE // 2:
-                    yield from flush(ids, packed, words, sender)
-                    ids, packed, words, rows, held, sender = [], [], [], 0, 0, sender + 1
+                    yield from flush(ids, packed, infos, sender)
+                    ids, packed, infos, rows, held, sender = [], [], [], 0, 0, sender + 1
         if rows:
-            yield from flush(ids, packed, words, sender)
+            yield from flush(ids, packed, infos, sender)
 
     return send
 
@@ -214,6 +231,7 @@ def _profile(owners: int, percent: int):
         chosen = info["sent"] & (info["size"] > 0) & (shared >= needed)
         keep = chosen[holder]
         value, holder, count = value[keep], holder[keep], count[keep]
+        value = value | np.where(info["size"] <= _FEW, info["sum"] << np.uint64(HASH_BITS), np.uint64(0))[holder]
         value = value[np.lexsort((value, count, holder))].astype(np.int64)
         ends = np.cumsum(np.where(chosen, shared, 0))
         lists = pa.ListArray.from_arrays(

@@ -63,6 +63,14 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_shingles_are_told_apart_by_all_bits_of_their_hash(spark):
+    # Made up for the test: the hashes of these texts have the same first 44 bits.
+    one, other = "xah kim zxi lbr zip", "dgb gml tco uic lca"
+    table = spark.createDataFrame([(1, one), (2, other), (3, f"{one} {other}"), (4, other.upper())], "doc_id long, text string")
+    found = {tuple(row) for row in near_duplicates(table).collect()}
+    assert found == {(1, 1, 1), (2, 1, 2), (3, 6, 3), (4, 1, 2)}
+
+
 def test_t_occurrence_search_finds_every_link():
     random = np.random.default_rng(2)
     base = [set(random.choice(400, 60, replace=False).tolist()) for _ in range(6)]
