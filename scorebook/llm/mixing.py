@@ -84,13 +84,16 @@ def leaf_budgets(
     )
     total = leaves.agg(F.sum("held").alias("budget")).select(F.array().cast("array<string>").alias("parent"),
                                                              (F.col("budget") * share).alias("budget"))
+    # What lies under an excluded node can use no budget, so it must not count in the capacity of the nodes above.
+    for level in sorted({len(path) for path, weight in weights.items() if weight <= 0}):
+        excluded = given.where((F.col("weight") <= 0) & (F.size("at") == level))
+        leaves = leaves.join(excluded, F.slice("node", 1, level) == F.col("at"), "left_anti")
     for level in range(1, depth + 1):
         nodes = (
             leaves.groupBy(F.slice("node", 1, level).alias("path"))
             .agg((F.sum("held") * max_epochs).cast("double").alias("most"))
             .join(given, F.col("path") == F.col("at"), "left")
             .select("path", "most", F.coalesce("weight", F.lit(1.0)).alias("weight"))
-            .where("weight > 0")
             .withColumn("of", F.slice("path", 1, level - 1))
             .join(total, F.col("of") == F.col("parent"))
         )

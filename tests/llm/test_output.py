@@ -82,6 +82,14 @@ def test_shortage_goes_to_siblings_first(spark, nothing):
     assert mixing.mix(nothing, {"source": F.col("source")}, 0.5).count() == 0
 
 
+@pytest.mark.parametrize("excluded", [("a", "x"), ("a", "x", "1")])
+def test_excluded_sources_take_no_budget(spark, excluded):
+    held = {("a", "x", "1"): 500, ("a", "y", "1"): 10, ("b", "x", "1"): 600}
+    leaves = spark.createDataFrame([(list(path), many) for path, many in held.items()], "node array<string>, held long")
+    budgets = mixing.leaf_budgets(leaves, 3, 0.5, {excluded: 0.0}, 1).collect()
+    assert {tuple(row.node): row.budget for row in budgets} == pytest.approx({("a", "y", "1"): 10, ("b", "x", "1"): 545})
+
+
 def test_documents_without_an_id_of_their_own_stay(spark):
     texts = [" ".join(f"{word}{k}" for word in "one two three four five six seven".split()) for k in range(40)]
     table = [(None if k % 2 else 7, text, "en", "s") for k, text in enumerate([*texts, texts[0], texts[1]])]
