@@ -45,13 +45,14 @@ def benchmark_overlap(
     ``keep``), ``n_words``, ``n_hit`` (words inside a passage), ``items`` (ids of
     the items found, as text, sorted) and ``spans`` (character offsets of the runs
     of hit words in the original text).  A null or empty text has no words and no
-    hits; items without words or id match nothing.  An empty benchmark hits nothing.
+    hits; items without words match nothing, and those without id are searched for but
+    not listed in ``items``.  An empty benchmark hits nothing.
 
     The benchmark goes to the workers in parts of at most ``part_bytes`` of text (an
     item is never divided); documents are scanned once for each part.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
-    items = items.where(F.col("item").isNotNull() & F.col("text").isNotNull())
+    items = items.where(F.col("text").isNotNull())
     rows = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in keep or docs.columns]).alias("doc"),
         F.col(text_column).alias("text"),
@@ -66,7 +67,7 @@ def benchmark_overlap(
     return _scan(rows, benchmark_windows(part, window), "")
 
 
-def _in_parts(items: Iterable[tuple[str, str]], part_bytes: int) -> Iterator[list[tuple[str, str]]]:
+def _in_parts(items: Iterable[tuple[str | None, str]], part_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
     """Consecutive items of at most ``part_bytes`` of text together; a longer one is a part of its own."""
     part, size = [], 0
     for item, text in items:
@@ -104,7 +105,7 @@ def normalise(text: str) -> list[bytes]:
     return text.encode().translate(_FOLD).split()
 
 
-def benchmark_windows(items: Iterable[tuple[str, str]], window: int) -> dict[str, tuple[int, list[str]]]:
+def benchmark_windows(items: Iterable[tuple[str | None, str]], window: int) -> dict[str, tuple[int, list[str]]]:
     """Each distinct window, padded with blanks: its number of words and the items that hold it."""
     found: dict[str, tuple[int, list[str]]] = {}
     for item, text in items:
@@ -112,7 +113,7 @@ def benchmark_windows(items: Iterable[tuple[str, str]], window: int) -> dict[str
         for k in range(max(1, len(words) - window + 1) if words else 0):
             part = words[k : k + window]
             holders = found.setdefault(_padded(part), (len(part), []))[1]
-            if item not in holders:
+            if item is not None and item not in holders:
                 holders.append(item)
     return found
 

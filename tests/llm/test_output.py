@@ -39,7 +39,7 @@ def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(10, item), (9, "Short item"), (8, None), (None, "b")], "item_id long, text string")
     found = {row.doc.doc_id: row for row in decontaminate.benchmark_overlap(table, items).collect()}
     assert {k: (row.n_words, row.n_hit, row["items"]) for k, row in found.items()} == {
-        1: (17, 15, ["10"]), 2: (2, 2, ["9"]), 3: (4, 2, ["9"]), 4: (0, 0, []), 5: (8, 0, []),
+        1: (17, 15, ["10"]), 2: (2, 2, ["9"]), 3: (4, 3, ["9"]), 4: (0, 0, []), 5: (8, 0, []),
     }
     span = found[1].spans[0]
     assert found[1].doc.text[span.start : span.end] == item.upper()
