@@ -39,12 +39,12 @@ def test_backoff_scores(docs, rows, order):
 
 
 def test_common_pairs_in_senseless_order_score_lower(spark, tmp_path):
-    # Made up for the test: every pair of words in the last text is common, no run of three is.
-    texts = ["a b c", "b c a", "x b y", "y x b"] * 5 + ["a b c", "a b y"]
+    # Made up for the test: both pairs of words in the last text are common, but no other text has them in a row.
+    texts = ["a b c", "x b y"] * 6 + ["a b y"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     scores = {row.doc_id: row.log_score for row in jobs.language_scores(spark, str(tmp_path)).collect()}
-    assert scores[20] > scores[21] + 0.5
+    assert scores[0] > scores[12] + 0.5
 
 
 def test_nothing_to_score(nothing):
