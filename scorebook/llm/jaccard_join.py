@@ -27,7 +27,7 @@ from scorebook.llm import golomb
 from scorebook.llm.components import components
 from scorebook.llm.exchange import owner_starts, slices
 from scorebook.llm.staging import shuffle_width, staged
-from scorebook.llm.texts import byte_set, gram_hashes, mix, powers, row_slices, text_bytes, word_hashes
+from scorebook.llm.texts import byte_set, gram_hashes, mix, row_slices, text_bytes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -37,6 +37,8 @@ _ROW_BITS = 64 - HASH_BITS
 _SHINGLES_PER_SENDER = 2_000_000
 _IS_WORD = byte_set(b" \t\n\v\f\r")
 _EVERYONE = (1 << _ROW_BITS) - 1
+#: Tells equal words at different places of a text apart.
+_PLACE = np.uint64(0xD1B54A32D192ED03)
 _SENT = pa.schema(
     [("sender", pa.int64()), ("owner", pa.int64()), ("code", pa.binary()), ("holders", pa.binary()), ("rows", pa.binary())]
 )
@@ -107,7 +109,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not len(some):
             continue
         place = np.arange(len(words)) - np.repeat(starts[:-1], counts)
-        sums = np.add.reduceat(words * powers(len(words))[0][place], starts[some])
+        sums = np.add.reduceat(mix(words + place.astype(np.uint64) * _PLACE), starts[some])
         whole[first + some] = mix(sums + counts[some].astype(np.uint64)) | np.uint64(1)
         grams, gram_starts = gram_hashes(words, starts, SHINGLE_WORDS)
         short = some[counts[some] < SHINGLE_WORDS]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import decontaminate, exact_dedup, jaccard_join, mixing, ngram_model, quality, repeated_text, sharding, token_files, toxicity
+from scorebook.llm import decontaminate, exact_dedup, jaccard_join, mixing, ngram_model, packing, quality, repeated_text, sharding, token_files, toxicity
 from scorebook.llm.labelled import labelled_sample
 from scorebook.session import new_work_dir
 from scorebook.sources.tables import table_path
@@ -54,6 +54,18 @@ def token_table(spark: SparkSession, root: str, tokenizer_folder: str | None = N
     return token_files.token_positions(token_files.read_tokens(spark, path))
 
 
+def packed_sequences(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Sequences of 1024 token ids, each filled with documents that share rare words.
+
+    ``tokenizer_folder`` holds ``byte_bpe_50k.json``; see ``token_table``."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    pieces = packing.pack_documents(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), end_id=0)
+    size = F.octet_length("ids").cast("long") / 4
+    return pieces.select(
+        "doc_id", "start", size.cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 #: The documents table names no domains: its sources are grouped into so many by a hash of their name.
 DOMAINS = 4
 SHARDS = 40

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Words of so many bytes are hashed one by one.
+LONG_SPAN = 256
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -98,6 +101,20 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(value + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Hashes of short byte ranges, such as words, that tell long ones apart, too.
+
+    The sums behind ``range_hashes`` are polynomials modulo 2^64, for which different
+    texts of 512 bytes or more with the same value can be constructed.
+    """
+    hashes = range_hashes(prefix_hashes(data, fold_case), starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_SPAN):
+        text = data[starts[k] : ends[k]].tobytes()
+        digest = blake2b(text.lower() if fold_case else text, digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and each row's first word (one more at the end)."""
     inside = np.zeros(len(data) + 2, bool)
@@ -116,7 +133,7 @@ def word_hashes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and each row's first word (one more at the end)."""
     starts, ends, first = word_spans(data, offsets, is_word)
-    return range_hashes(prefix_hashes(data, fold_case), starts, ends), first
+    return span_hashes(data, starts, ends, fold_case), first
 
 
 def gram_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

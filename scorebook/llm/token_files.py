@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.staging import shuffle_width, staged
-from scorebook.llm.texts import byte_set, prefix_hashes, range_hashes, row_slices, text_bytes, word_spans
+from scorebook.llm.texts import byte_set, row_slices, span_hashes, text_bytes, word_spans
 
 TABLE = "doc_id long, part int, place long, token_ids array<int>"
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
@@ -41,64 +41,70 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
 _NOT_BLANK = byte_set(b" \n")
 _BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_OTHERS)}
+_SPACE = chr(_BYTE_LETTERS[32])
 
 
 def _as_byte_letters(piece: str) -> str:
-    return piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+    return piece.replace(" ", _SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
 
-class WordEncoder:
-    """Encode texts word by word, remembering the ids of words seen before.
+class SpanEncoder:
+    """Encode texts piece by piece, remembering the ids of pieces seen before.
 
-    Right for tokenizers that never join characters across blanks and give blanks
-    no ids of their own; ``remembers`` tells whether a tokenizer is one, and texts
-    are encoded whole when it is not.  Letters with punctuation after them, by far
-    the most frequent kind of new word, go straight to the tokenizer's model when
-    that gives the ids of the full path, for a quarter of its time.
+    ``plain`` matches the most frequent kind of new piece, letters with punctuation after
+    them, in two groups that the tokenizer never joins.  They go straight to the
+    tokenizer's model if that gives the ids of the full path for ``sample``, for a quarter
+    of its time.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, plain: re.Pattern, lower: bool, sample: list[str]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenize = self.tokenizer.model.tokenize
-        whole, *parts = self._ids(["a b\nc", "a", "b", "c"])
-        self.remembers = whole == b"".join(parts) and self._ids([" ", "\n"]) == [b"", b""]
-        sample = ["Abcde", "THEREFORE,", "Éléphantß!!", "ñandú).", "|", "A"]
-        self.direct = self._ids(sample) == [self._pieces(*_PLAIN.fullmatch(word).groups()) for word in sample]
+        self.plain, self.lower = plain, lower
         self.known: dict[int, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        self.direct = self._ids(sample) == [self._joined(*plain.fullmatch(piece).groups()) for piece in sample]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<i4").tobytes() for one in found]
 
-    def _pieces(self, *pieces: str) -> bytes:
-        ids = [one.id for piece in pieces if piece for one in self.tokenize(_as_byte_letters(piece.lower()))]
-        return array("i", ids).tobytes()
+    def _joined(self, letters: str, others: str) -> bytes:
+        return self._part(letters.lower() if self.lower else letters) + self._part(others)
+
+    def _part(self, part: str) -> bytes:
+        """Ids of letters or of punctuation: few, next to the words that they make together."""
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > REMEMBERED_WORDS // 2:
+                self.parts = {"": b""}
+            ids = self.parts[part] = array("i", [one.id for one in self.tokenize(_as_byte_letters(part))]).tobytes()
+        return ids
 
-    def _learn(self, words: dict[int, str]) -> None:
-        """Remember the ids of new words, given by their hashes."""
+    def _learn(self, pieces: dict[int, str]) -> None:
+        """Remember the ids of new pieces, given by their hashes."""
         rest = {}
-        for key, word in words.items():
-            plain = _PLAIN.fullmatch(word) if self.direct else None
+        for key, piece in pieces.items():
+            plain = self.plain.fullmatch(piece) if self.direct else None
             if plain:
-                self.known[key] = self._pieces(*plain.groups())
+                self.known[key] = self._joined(*plain.groups())
             else:
-                rest[key] = word
+                rest[key] = piece
         if rest:
             self.known.update(zip(rest, self._ids(list(rest.values()))))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids start (one more at the end)."""
-        if not self.remembers:
-            ids = self._ids([text or "" for text in texts.to_pylist()])
-            return np.frombuffer(b"".join(ids), "<i4"), np.cumsum([0, *map(len, ids)]) // 4
-        data, offsets = text_bytes(texts)
-        starts, ends, first = word_spans(data, offsets, _NOT_BLANK)
+    def encode_spans(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans end to end, and where each text's ids start (one more at the end).
+
+        ``first`` is the number of each text's first span, with one more at the end."""
         if not len(starts):
-            return np.zeros(0, "<i4"), np.zeros(len(offsets), np.int64)
-        hashes = range_hashes(prefix_hashes(data, fold_case=False), starts, ends)
+            return np.zeros(0, "<i4"), np.zeros(len(first), np.int64)
+        hashes = span_hashes(data, starts, ends, fold_case=False)
         order = np.argsort(hashes)
         new_word = np.diff(hashes[order], prepend=hashes[order[0]] + np.uint64(1)) != 0
         which = np.empty(len(hashes), np.int64)
@@ -122,6 +128,28 @@ class WordEncoder:
         return pool[np.repeat(from_pool, counts) + np.arange(ends_at[-1])], ends_at[first]
 
 
+class WordEncoder(SpanEncoder):
+    """Encode texts word by word.
+
+    Right for tokenizers that never join characters across blanks and give blanks
+    no ids of their own; ``remembers`` tells whether a tokenizer is one, and texts
+    are encoded whole when it is not.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition, _PLAIN, True, ["Abcde", "THEREFORE,", "Éléphantß!!", "ñandú).", "|", "A"])
+        whole, *parts = self._ids(["a b\nc", "a", "b", "c"])
+        self.remembers = whole == b"".join(parts) and self._ids([" ", "\n"]) == [b"", b""]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's ids start (one more at the end)."""
+        if not self.remembers:
+            ids = self._ids([text or "" for text in texts.to_pylist()])
+            return np.frombuffer(b"".join(ids), "<i4"), np.cumsum([0, *map(len, ids)]) // 4
+        data, offsets = text_bytes(texts)
+        return self.encode_spans(data, *word_spans(data, offsets, _NOT_BLANK))
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scorebook.llm.annotate import annotate
-from scorebook.llm.texts import prefix_hashes, range_hashes, row_slices, text_bytes, word_spans
+from scorebook.llm.texts import row_slices, span_hashes, text_bytes, word_spans
 
 FEWEST_TEXTS_WITH_WORD = 3
 _IS_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
@@ -80,7 +80,7 @@ class Words:
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Lower-cased words of all rows, grouped into sentences, which end at ``. ! ?`` or a line's end."""
     starts, ends, first = word_spans(data, offsets, _IS_WORD)
-    hashes = range_hashes(prefix_hashes(data, fold_case=True), starts, ends)
+    hashes = span_hashes(data, starts, ends, fold_case=True)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     place = np.cumsum(_ENDS_SENTENCE[data])[starts] + rows if len(starts) else starts
     begin = np.flatnonzero(np.diff(place, prepend=-1))
