@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.plans import checks, cricket_tables
+from scorebook.plans import checks, cricket_tables, names
 from scorebook.sources.tables import read_deliveries, read_matches, read_table
 
 
@@ -36,3 +36,8 @@ def unmapped_team_names(spark: SparkSession, root: str) -> DataFrame:
 def match_result_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether the balls of each match bear out its recorded winner and margin."""
     return cricket_tables.result_check(read_deliveries(spark, root), read_matches(spark, root))
+
+
+def name_spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Spelling variants of teams and venues, and the main spelling of each."""
+    return names.name_spelling_groups(read_matches(spark, root))

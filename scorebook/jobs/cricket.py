@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.plans import cricket, cricket_tables
 from scorebook.session import new_work_dir
 from scorebook.sources.sinks import write_season_reports
-from scorebook.sources.tables import read_deliveries, read_matches, read_table
+from scorebook.sources.tables import read_deliveries, read_matches, read_table, stream_path
+from scorebook.streaming import leaderboard
 
 
 def _inputs(spark: SparkSession, root: str, raw_extras: bool = False):
@@ -160,3 +161,12 @@ def season_report_export(spark: SparkSession, root: str, out: str | None = None)
     for name, report in reports.items():
         write_season_reports(report, out, name)
     return cricket.tagged_reports(reports)
+
+
+def live_season_leaderboard(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the leaderboard stream over the ball table; return the table published after the last ball."""
+    work = work or new_work_dir(spark, "live_leaderboard")
+    leaderboard.start_live_leaderboard(
+        spark, stream_path(root, "deliveries"), read_matches(spark, root), f"{work}/out", f"{work}/checkpoint"
+    ).awaitTermination()
+    return leaderboard.live_leaderboard(spark, f"{work}/out")

@@ -7,9 +7,11 @@ under the session's shared work folder unless an output folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.plans import ledger as L
 from scorebook.plans import ledger_reports as R
+from scorebook.plans.account_history import account_versions, as_described_on
 from scorebook.plans.posting import ledger_after_posting as post_beside
 from scorebook.plans.setup import seed_reference_tables as seed_tables
 from scorebook.schemas import ACCOUNTS_TABLE
@@ -174,3 +176,16 @@ def seed_reference_tables(spark: SparkSession, root: str, store: str | None = No
         read_table(spark, root, "accounts"),
         read_table(spark, root, "source_systems"),
     )
+
+
+def ledger_accounts_as_posted(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ledger, stored batches included, with each account as it was described on the posting date."""
+    stored = read_table(spark, root, "ledger_store")
+    entries = read_table(spark, root, "ledger").withColumn("batch_id", F.lit(None).cast("long")).select(*stored.columns)
+    versions = account_versions(read_table(spark, root, "accounts"), read_table(spark, root, "account_updates"))
+    return as_described_on(entries.unionByName(stored), versions)
+
+
+def ledger_totals_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and amounts per month, account and source system, with every subtotal up to the grand total."""
+    return R.totals_at_all_levels(read_table(spark, root, "ledger"))

@@ -66,6 +66,20 @@ def balls_of(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return deliveries.join(matches.select("match_id"), "match_id", "left_semi")
 
 
+BATTING_STATS = ["runs", "balls_faced", "fours", "sixes", "dismissals"]
+
+
+def batting_stats() -> list[Column]:
+    """What a batter made of a group of balls: runs, balls faced, fours, sixes and dismissals."""
+    return [
+        F.sum("batter_runs").cast("long").alias("runs"),
+        count_where(is_ball_faced("extra_type")).alias("balls_faced"),
+        count_where(F.col("batter_runs") == 4).alias("fours"),
+        count_where(F.col("batter_runs") == 6).alias("sixes"),
+        count_where(is_batter_out("player_out", "batter")).alias("dismissals"),
+    ]
+
+
 def innings_scorecard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per batter innings (match, innings, batter): runs, balls faced,
     fours, sixes and dismissals, with batting side, opponent, venue and date.
@@ -76,16 +90,9 @@ def innings_scorecard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     # Grouping by the batting side too keeps the pass over the ball rows a hash
     # aggregate (a string maximum would force a sort of every row); the side of
     # an innings is then the largest of the few sides left per innings.
-    stats = ["runs", "balls_faced", "fours", "sixes", "dismissals"]
-    per_side = deliveries.groupBy(*INNINGS_KEYS, "batting_team").agg(
-        F.sum("batter_runs").cast("long").alias("runs"),
-        count_where(is_ball_faced("extra_type")).alias("balls_faced"),
-        count_where(F.col("batter_runs") == 4).alias("fours"),
-        count_where(F.col("batter_runs") == 6).alias("sixes"),
-        count_where(is_batter_out("player_out", "batter")).alias("dismissals"),
-    )
+    per_side = deliveries.groupBy(*INNINGS_KEYS, "batting_team").agg(*batting_stats())
     per_innings = per_side.groupBy(*INNINGS_KEYS).agg(
-        F.max("batting_team").alias("batting_team"), *[F.sum(c).cast("long").alias(c) for c in stats]
+        F.max("batting_team").alias("batting_team"), *[F.sum(c).cast("long").alias(c) for c in BATTING_STATS]
     )
     m = match_attributes(matches)
     return per_innings.join(m, "match_id", "inner").select(

@@ -270,3 +270,19 @@ def merge_updates(current: DataFrame, updates: DataFrame, key: str, changed_at:
     newest = latest_updates(updates, key, changed_at)
     kept = current.join(newest.select(key), key, "left_anti")
     return kept.unionByName(newest.select(*current.columns))
+
+
+def totals_at_all_levels(ledger: DataFrame) -> DataFrame:
+    """Entries and amounts by month, account and source system, by any of them together, and in all.
+
+    ``by_month``, ``by_account`` and ``by_system`` tell a subtotal, whose column is null,
+    from the group of entries that have no month or account.  An empty ledger has no rows.
+    """
+    levels = {"by_month": "month", "by_account": "acc_no", "by_system": "source_system_id"}
+    entries = ledger.select(F.date_format("txn_date", "yyyy-MM").alias("month"), "acc_no", "source_system_id", "txn_amt")
+    totals = entries.cube(*levels.values()).agg(
+        *[(F.grouping(column) == 0).alias(name) for name, column in levels.items()],
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("txn_amt").cast("decimal(28,2)").alias("total_amt"),
+    )
+    return totals.where("entries > 0").select(*levels, *levels.values(), "entries", "total_amt")

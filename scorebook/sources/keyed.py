@@ -73,7 +73,7 @@ class KeyedTable:
         return self.write(upsert_by_key(self.read(), updates, self.spec.key))
 
 
-def upsert_by_key(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def upsert_by_key(current: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``current`` whose key is not updated, plus every update row."""
     cols = current.columns
     kept = current.join(updates.select(key), key, "left_anti")

@@ -31,15 +31,18 @@ def first_sightings(events: DataFrame) -> DataFrame:
     """Stream of the files first named in each micro-batch: per (bucket, file_key) the
     earliest received row naming it (smallest event_id on ties).
 
-    A group is new when the earliest batch time it has seen is that of the running
-    batch, which a replayed batch keeps.
+    A group is new when the running batch's time, which a replayed batch keeps, is the
+    only one it has seen.  That holds whatever the clocks of the machines say on which
+    the stream ran before.
     """
     named = arrival_records(events).withColumn("batch_time", F.current_timestamp())
     files = named.groupBy("bucket", "file_key").agg(
         F.min(F.struct("received_at", "event_id", "event_time")).alias("first"),
-        F.min("batch_time").alias("seen_at"),
+        F.min("batch_time").alias("earliest"),
+        F.max("batch_time").alias("latest"),
     )
-    return files.filter(F.col("seen_at") == F.current_timestamp()).select(
+    now = F.current_timestamp()
+    return files.filter((F.col("earliest") == now) & (F.col("latest") == now)).select(
         "bucket",
         "file_key",
         F.col("first.received_at").alias("first_received_at"),

@@ -21,23 +21,41 @@ def test_rejects_and_entries_of_the_whole_feed_add_up(spark, workdir):
     assert entries == 3 * (read_table(spark, root, "sales_feed").count() - rejects.count())
 
 
-def test_a_batch_the_ledger_does_not_take_is_saved_and_logged(spark, workdir, monkeypatch):
+def test_a_run_the_ledger_does_not_take_is_saved_and_stops_no_other(spark, workdir, monkeypatch):
     accounts, sales, old = golden.ledger_frames(spark)
-    feed = sales.selectExpr("*", "'a.parquet' as source_file", "timestamp'2024-01-01' as arrived_at")
+    feed = sales.selectExpr("*", "explode(array('a.parquet', 'b.parquet', 'c.parquet')) as source_file", "timestamp'2024-01-01' as arrived_at")
     requests = spark.createDataFrame(
-        [("e1", 0, "a.parquet", "started", AT), ("e2", 0, "gone.avro", "started", AT), ("e3", None, None, "malformed", AT)],
+        [(f"e{k}", 0, key, status, AT) for k, (key, status) in enumerate([
+            ("a.parquet", "started"), ("b.parquet", "started"), ("c.parquet", "started"), ("gone.avro", "started"), (None, "malformed"),
+        ])],
         "event_id string, record_no int, file_key string, status string, event_time timestamp",
     )
     store = LedgerStore(spark, f"{workdir}/batches", base=old)
+    write = store.write_batch
+
+    def without(refused):
+        """A write that fails when it is given entries of these events."""
+        def outage(entries, batch_id):
+            if not entries.where(entries.event_id.isin(refused)).isEmpty():
+                raise OSError("no space left")
+            write(entries, batch_id)
+        return outage
 
     def post(folder):
         log = post_requested_files(requests, feed, accounts, store, f"{workdir}/{folder}/rejects", f"{workdir}/{folder}/dead")
         return sorted(map(tuple, log.collect()))
 
-    missing, malformed = ("e2", 0, "gone.avro", "missing", 0, 0, 0, None, None), ("e3", None, None, "malformed", 0, 0, 0, None, None)
+    missing, malformed = ("e3", 0, "gone.avro", "missing", 0, 0, 0, None, None), ("e4", 0, None, "malformed", 0, 0, 0, None, None)
+    failed = [(f"e{k}", 0, f"{key}.parquet", "failed", 0, 0, 0, None, None) for k, key in enumerate("abc")]
     with monkeypatch.context() as outage:
-        outage.setattr(store, "write_batch", lambda entries, batch_id: 1 / 0)
-        assert post("failed") == [("e1", 0, "a.parquet", "failed", 7, 5, 0, None, None), missing, malformed]
-    assert spark.read.option("header", True).csv(f"{workdir}/failed/dead").count() == 6
-    assert post("posted") == [("e1", 0, "a.parquet", "posted", 7, 5, 6, 11, 16), missing, malformed]
-    assert spark.read.option("header", True).csv(f"{workdir}/posted/rejects").count() == 5
+        outage.setattr(store, "write_batch", without(["e0", "e1", "e2"]))
+        assert post("all") == [*failed, missing, malformed]
+        assert store.batch_ids() == []
+        outage.setattr(store, "write_batch", without(["e1"]))
+        first, last = ("e0", 0, "a.parquet", "posted", 7, 5, 6, 11, 16), ("e2", 0, "c.parquet", "posted", 7, 5, 6, 17, 22)
+        assert post("second") == [first, failed[1], last, missing, malformed]
+    saved = spark.read.option("header", True).csv(f"{workdir}/second/dead")
+    assert sorted(int(row.txn_id) for row in saved.collect()) == [17, 18, 19, 20, 21, 22]
+    assert sorted(row.txn_id for row in store.posted().collect()) == list(range(11, 23))
+    assert [row[3:] for row in post("posted")[:3]] == [("posted", 7, 5, 6, low, low + 5) for low in (23, 29, 35)]
+    assert spark.read.option("header", True).csv(f"{workdir}/posted/rejects").count() == 15

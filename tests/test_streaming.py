@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 
+import golden
 import pytest
 from oracle import assert_same, data_dir
 from pyspark.sql import functions as F
@@ -14,8 +15,15 @@ from scorebook.schemas import ARRIVAL_EVENTS, SALES_FEED
 from scorebook.sources.ledger_store import LedgerStore
 from scorebook.sources.tables import read_table
 from scorebook.streaming import arrivals as S
-from scorebook.streaming.ledger_ingest import IngestPaths, post_arrivals_batch, posted_entries, start_ledger_ingest
+from scorebook.streaming.ledger_ingest import (
+    IngestPaths,
+    post_arrivals_batch,
+    posted_entries,
+    recover_failed_files,
+    start_ledger_ingest,
+)
 from scorebook.plans.ledger import posting_accounts
+from scorebook.plans.runs import RunsRefused
 
 
 def land_chunks(spark, df, order_col, key_col, chunks, dest, stamp0=1_700_000_000):
@@ -81,7 +89,74 @@ def test_replayed_batch_rewrites_the_same_entries(spark, local_work):
     assert sorted(map(tuple, spark.read.parquet(store.batch_path(0)).collect())) == first
     post_arrivals_batch(feed.limit(10), 1, store, numbers, paths)
     with pytest.raises(RuntimeError):
-        store.check_batch(0)
+        post_arrivals_batch(feed, 0, store, numbers, paths)
+
+
+def test_rejects_of_a_file_in_two_batches_are_all_kept(spark, local_work):
+    accounts, sales, old = golden.ledger_frames(spark)
+    feed = sales.selectExpr("*", "'a.parquet' as source_file", "timestamp'2024-01-01' as arrived_at")
+    store = LedgerStore(spark, f"{local_work}/batches", base=old)
+    paths = IngestPaths(f"{local_work}/ckpt", store.batches, f"{local_work}/rejects", f"{local_work}/skipped")
+    for batch in (0, 1, 1):
+        post_arrivals_batch(feed, batch, store, posting_accounts(accounts), paths)
+    rejects = spark.read.option("header", True).csv(paths.rejects)
+    assert rejects.groupBy("file", "batch").count().orderBy("batch").collect() == [("a.parquet", 0, 5), ("a.parquet", 1, 5)]
+
+
+def test_saved_files_are_recovered_once(spark, local_work, monkeypatch):
+    """Entries made up for the test, with text that CSV files are prone to change."""
+    accounts, _, old = golden.ledger_frames(spark)
+    codes = [None, "", " V1 ", 'a"b', "x,\ny\\"]
+    rows = [(f"s{k}", code, "07-Mar-24", 5 + k, None, 0, f"{name}.parquet", hour) for name, hour in (("b", 1), ("a", 2), ("c", 3)) for k, code in enumerate(codes)]
+    feed = spark.createDataFrame(rows, "trn_ref_id string, code string, tdate string, trn_amount int, vat int, excise_duty int, source_file string, arrived_at int")
+    feed = feed.selectExpr("trn_ref_id", "code", "tdate", *[f"cast({c} as decimal(18,2)) {c}" for c in ("trn_amount", "vat", "excise_duty")], "source_file", "timestamp_seconds(arrived_at) arrived_at")
+    numbers = posting_accounts(accounts)
+
+    def ledger(folder, refused):
+        store = LedgerStore(spark, f"{local_work}/{folder}", base=old)
+        paths = IngestPaths(f"{local_work}/ckpt", store.batches, f"{local_work}/{folder}_rejects", f"{local_work}/{folder}_skipped")
+        write = store.write_batch
+
+        def partly(entries, *batch):
+            bad = entries.where(entries.source_file.isin(refused))
+            if not bad.isEmpty():
+                raise RunsRefused(bad)
+            write(entries, *batch)
+
+        with monkeypatch.context() as outage:
+            outage.setattr(store, "write_batch", partly)
+            post_arrivals_batch(feed, 0, store, numbers, paths)
+            post_arrivals_batch(feed.where("source_file = 'c.parquet'"), 1, store, numbers, paths)
+        return store, paths
+
+    store, paths = ledger("disturbed", ["a.parquet", "b.parquet"])
+    assert sorted(row.txn_id for row in posted_entries(store).collect()) == list(range(11, 41))
+    recovered = recover_failed_files(store, paths)
+    found = recovered.orderBy("txn_id").collect()
+    assert [(row.txn_id, row.failed_txn_id) for row in found] == [(41 + k, 11 + k % 15) for k in range(30)]
+    assert [row.source_file for row in found] == ["b.parquet"] * 15 + ["a.parquet"] * 15
+    # a second recovery posts nothing, and the stream goes on beside it
+    assert recover_failed_files(store, paths).count() == 30 and store.batch_ids() == [0, 1, 2]
+    post_arrivals_batch(feed.where("source_file = 'c.parquet'"), 2, store, numbers, paths)
+    assert store.high_water_mark() == 85
+    undisturbed, _ = ledger("undisturbed", [])
+    every = posted_entries(store).where("txn_id <= 70")
+    assert sorted(map(str, every.drop("txn_id").collect())) == sorted(map(str, posted_entries(undisturbed).drop("txn_id").collect()))
+
+
+def test_a_clock_set_back_repeats_no_file(spark, local_work, monkeypatch):
+    root = data_dir("sf0.001")
+    events = spark.read.schema(ARRIVAL_EVENTS).parquet(f"{root}/arrival_events.parquet")
+    files = land_chunks(spark, events.unionByName(events), "received_at", "event_id", 1, f"{local_work}/events")
+    later = [(src, f"{local_work}/events/again.parquet", stamp + 60) for src, _, stamp in files]
+    now, counts = F.current_timestamp, []
+    for published, behind in ((files, 0), (later, 600)):
+        publish(published)
+        with monkeypatch.context() as clock:
+            clock.setattr(S.F, "current_timestamp", lambda: now() - F.expr(f"interval {behind} seconds"))
+            S.start_new_file_arrivals(spark, f"{local_work}/events", f"{local_work}/out", f"{local_work}/ckpt").awaitTermination()
+        counts.append(S.new_files(spark, f"{local_work}/out").count())
+    assert counts[0] == counts[1] > 0
 
 
 def test_new_file_arrivals_never_emit_a_key_twice_across_restarts(spark, local_work):
