@@ -10,8 +10,6 @@ it is scored by what the rest of the corpus says.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,9 +22,10 @@ from scorebook.llm.texts import byte_set, gram_hashes, row_slices, text_bytes, w
 
 ORDER = 3
 BACKOFF = 0.4
-HASH_BITS = 64
+#: N-grams are told apart by so many bits of their hashes.
+HASH_BITS = 56
 #: Documents of a block are counted together; a block holds about so many bytes of text.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 _IS_WORD = byte_set(b" \t\n\v\f\r")
 _COUNTS = "block int, owner int, code binary, counts binary, n long, words long"
 _SCHEMA = pa.schema(
@@ -57,27 +56,28 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def row_grams(texts: pa.Array | pa.ChunkedArray, order: int) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
-    """For each slice of rows: its first and last row, and for each length hashes and first n-gram of each row."""
+def row_grams(texts: pa.ChunkedArray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: hashes of all n-grams, and each row's first one (one more at the end)."""
     data, offsets = text_bytes(texts)
+    parts = []
     for first, last in row_slices(offsets):
         part = offsets[first : last + 1]
         words, starts = word_hashes(data[part[0] : part[-1]], part - part[0], _IS_WORD)
-        yield first, last, [gram_hashes(words, starts, size) for size in range(1, order + 1)]
-
-
-def _distinct(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The distinct n-grams of all lengths, in order, their counts, and the number of words."""
-    found = [gram for *_, grams in row_grams(texts, order) for gram in grams]
-    words = sum(len(hashes) for hashes, _ in found[::order])
-    values, counts = np.unique(np.concatenate([hashes for hashes, _ in found]), return_counts=True)
-    return values, counts, words
+        parts.append([gram_hashes(words, starts, size) for size in range(1, order + 1)])
+    every = []
+    for grams in zip(*parts):
+        counts = np.concatenate([np.diff(starts) for _, starts in grams])
+        hashes = np.concatenate([hashes for hashes, _ in grams]) >> np.uint64(64 - HASH_BITS)
+        every.append((hashes, np.append(0, np.cumsum(counts))))
+    return every
 
 
 def _count(owners: int, order: int):
     def count(table: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
-        values, counts, words = _distinct(table["text"], order)
+        grams = row_grams(table["text"], order)
+        values, counts = np.unique(np.concatenate([hashes for hashes, _ in grams]), return_counts=True)
+        words = len(grams[0][0])
         sent = {owner: (code, _packed(counts[low:high])) for owner, low, high, code in slices(values, owners, HASH_BITS)}
         # Every owner hears from every block, and so knows the number of words of the corpus.
         nothing = golomb.encode(values[:0]), b""
@@ -123,14 +123,12 @@ def _add_up(owners: int):
 
 def _score(order: int):
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
-        values, _, _ = _distinct(docs["text"], order)
         answers = sorted((row["owner"], row["counts"], row["n"], row["words"]) for row in totals.to_pylist())
         counts = np.concatenate([_unpacked(part, n) for _, part, n, _ in answers])
-        corpus_words = answers[0][3]
-        words, sums = np.zeros(len(docs), np.int64), np.zeros(len(docs))
-        for first, last, grams in row_grams(docs["text"], order):
-            words[first:last] = np.diff(grams[0][1])
-            sums[first:last] = backoff_sums(grams, values, counts, corpus_words)
+        grams = row_grams(docs["text"], order)
+        starts = [first for _, first in grams]
+        words = np.diff(starts[0])
+        sums = backoff_sums(starts, _elsewhere(grams, counts), answers[0][3])
         mean = np.divide(sums, words, out=np.zeros(len(docs)), where=words > 0)
         return pa.table(
             {"doc_id": docs["doc_id"], "n_words": words, "log_score": sums, "mean_log_score": pa.array(mean, mask=words == 0)}
@@ -139,33 +137,40 @@ def _score(order: int):
     return score
 
 
-def backoff_sums(
-    grams: list[tuple[np.ndarray, np.ndarray]], values: np.ndarray, counts: np.ndarray, corpus_words: int
-) -> np.ndarray:
-    """Summed log scores of each row, from its n-grams of every length and the corpus' counts."""
-    first = grams[0][1]
+def _elsewhere(grams: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray) -> list[np.ndarray]:
+    """How often each n-gram occurs in other rows of the corpus; ``counts`` has the totals of the distinct ones, by hash."""
+    hashes = np.concatenate([one for one, _ in grams])
+    rows = np.concatenate([np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first)) for _, first in grams])
+    # One sort joins the totals to the n-grams and, as it keeps the order of rows, counts those of each row.
+    order = np.argsort(hashes, kind="stable")
+    hashes, rows = hashes[order], rows[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
+    found = counts[np.cumsum(new, dtype=np.int32) - 1]
+    del hashes
+    new[1:] |= rows[1:] != rows[:-1]
+    found -= np.diff(np.append(np.flatnonzero(new), len(order)))[np.cumsum(new, dtype=np.int32) - 1]
+    rest = np.empty(len(order), np.int64)
+    rest[order] = found
+    return np.split(rest, np.cumsum([len(one) for one, _ in grams])[:-1])
+
+
+def backoff_sums(starts: list[np.ndarray], rest: list[np.ndarray], corpus_words: int) -> np.ndarray:
+    """Summed log scores of each row.
+
+    For every length there are each row's first n-gram (one more at the end) and the
+    occurrences of each n-gram in other rows."""
+    first = starts[0]
     lengths = np.diff(first)
     row = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(row)) - first[row]
-    best, context = np.zeros(len(row)), None
-    for size, (hashes, starts) in enumerate(grams, start=1):
-        rows = np.repeat(np.arange(len(lengths)), np.diff(starts))
-        # Occurrences outside the row itself.
-        pairs = np.lexsort((rows, hashes))
-        new = np.append(True, (hashes[pairs][1:] != hashes[pairs][:-1]) | (rows[pairs][1:] != rows[pairs][:-1]))[: len(pairs)]
-        own = np.empty(len(hashes), np.int64)
-        own[pairs] = np.diff(np.append(np.flatnonzero(new), len(pairs)))[np.cumsum(new) - 1]
-        rest = counts[np.searchsorted(values, hashes)] - own if len(hashes) else own
-        if size == 1:
-            others = np.maximum(corpus_words - lengths, 1)
-            best = np.log(np.maximum(rest, 1) / others[row])
-        else:
-            ends = np.flatnonzero(place >= size - 1)  # the words at which these n-grams end
-            before = context[np.flatnonzero(_has_next(grams[size - 2][1]))]
-            best[ends] = np.where(
-                rest > 0, np.log(np.maximum(rest, 1) / np.maximum(before, 1)), np.log(BACKOFF) + best[ends]
-            )
-        context = rest
+    others = np.maximum(corpus_words - lengths, 1)
+    best = np.log(np.maximum(rest[0], 1) / others[row])
+    for size in range(2, len(starts) + 1):
+        ends = np.flatnonzero(place >= size - 1)  # the words at which these n-grams end
+        found, before = rest[size - 1], rest[size - 2][_has_next(starts[size - 2])]
+        best[ends] = np.where(
+            found > 0, np.log(np.maximum(found, 1) / np.maximum(before, 1)), np.log(BACKOFF) + best[ends]
+        )
     return np.bincount(row, best, len(lengths))
 
 
