@@ -64,7 +64,7 @@ def pack_documents(
 
     path = new_work_dir(spark, "packing")
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    rows.mapInArrow(encode, _PIECES).write.option("compression", "zstd").parquet(path)
+    rows.mapInArrow(encode, _PIECES).write.option("parquet.enable.dictionary", "false").parquet(path)
     pieces = spark.read.schema(_PIECES).parquet(path)
     is_full = F.octet_length("ids") == 4 * length
     full = pieces.where(is_full).select(
@@ -95,7 +95,8 @@ def _packed(pieces: DataFrame, length: int) -> DataFrame:
     holders = dict(pieces.select("ids").mapInArrow(_count_holders, "id long, n long").groupBy("id").agg(F.sum("n")).collect())
     found = np.zeros(max(holders, default=0) + 1)  # no longer than the tokenizer's vocabulary
     found[list(holders)] = list(holders.values())
-    rarity = np.log1p((known[0] - found + 0.5) / (found + 0.5))
+    # An id in half of all pieces or more says nothing about what they have in common.
+    rarity = np.maximum(np.log((known[0] - found + 0.5) / (found + 0.5)), 0)
     index = pieces.sparkSession.sparkContext.broadcast((rarity, known[1] / max(known[0], 1)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,7 @@ def _packed(pieces: DataFrame, length: int) -> DataFrame:
         piece = order[piece]
         begin = edges[piece] + inside
         numbers = (np.int64(TaskContext.get().partitionId()) << 33) + sequence
-        rows = table.take(pa.array(piece))
+        rows = table.drop_columns("ids").take(pa.array(piece))
         ids_of = [ids[a : a + n].tobytes() for a, n in zip(begin, size)]
         columns = [rows["doc_id"].combine_chunks(), rows["start"].to_numpy() + inside, pa.array(ids_of, pa.binary()),
                    rows["doc_tokens"].combine_chunks(), numbers * 2 + 1, offset]
@@ -157,11 +158,17 @@ def related_order(ids: np.ndarray, edges: np.ndarray, rarity: np.ndarray, mean_s
     term, holder, times = _distinct(ids, edges)
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes[holder] / mean_size)
     weight = rarity[term] * times * (SATURATION + 1) / (times + damping)
+    telling = weight > 0
+    term, holder, weight = term[telling], holder[telling], weight[telling]
     begins = np.searchsorted(term, np.arange(len(rarity) + 1))
     by_piece = np.argsort(holder, kind="stable")
     terms_of = np.split(term[by_piece], np.cumsum(np.bincount(holder, minlength=len(sizes)))[:-1])
-    order, used, filled, oldest = [], np.zeros(len(sizes), bool), 0, 0
+    order, used, filled, oldest, listed = [], np.zeros(len(sizes), bool), 0, 0, len(sizes)
     while len(order) < len(sizes):
+        if len(sizes) - len(order) < 0.75 * listed:  # leave used pieces out of the index from now on
+            left = ~used[holder]
+            begins = np.append(0, np.cumsum(left))[begins]
+            holder, weight, listed = holder[left], weight[left], len(sizes) - len(order)
         if filled % length == 0:
             while used[oldest]:
                 oldest += 1

@@ -44,7 +44,7 @@ _BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_OTHERS)}
 _SPACE = chr(_BYTE_LETTERS[32])
 
 
-def _as_byte_letters(piece: str) -> str:
+def as_byte_letters(piece: str) -> str:
     return piece.replace(" ", _SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
 
@@ -81,7 +81,7 @@ class SpanEncoder:
         if ids is None:
             if len(self.parts) > REMEMBERED_WORDS // 2:
                 self.parts = {"": b""}
-            ids = self.parts[part] = array("i", [one.id for one in self.tokenize(_as_byte_letters(part))]).tobytes()
+            ids = self.parts[part] = array("i", [one.id for one in self.tokenize(as_byte_letters(part))]).tobytes()
         return ids
 
     def _learn(self, pieces: dict[int, str]) -> None:
