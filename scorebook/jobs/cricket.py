@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans import cricket, cricket_tables
+from scorebook.plans.streaks import longest_streaks
 from scorebook.session import new_work_dir
 from scorebook.sources.sinks import write_season_reports
 from scorebook.sources.tables import read_deliveries, read_matches, read_table, stream_path
@@ -170,3 +171,8 @@ def live_season_leaderboard(spark: SparkSession, root: str, work: str | None = N
         spark, stream_path(root, "deliveries"), read_matches(spark, root), f"{work}/out", f"{work}/checkpoint"
     ).awaitTermination()
     return leaderboard.live_leaderboard(spark, f"{work}/out")
+
+
+def longest_fifty_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every batter's longest run of consecutive innings of 50 or more."""
+    return longest_streaks(cricket.innings_scorecard(*_inputs(spark, root)))
