@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorebook.plans import ledger as L
 from scorebook.plans import ledger_reports as R
 from scorebook.plans.account_history import account_versions, as_described_on
+from scorebook.plans.code_summaries import distinct_codes_by_period, store_daily_summaries
 from scorebook.plans.posting import ledger_after_posting as post_beside
 from scorebook.plans.setup import seed_reference_tables as seed_tables
 from scorebook.schemas import ACCOUNTS_TABLE
@@ -189,3 +190,10 @@ def ledger_accounts_as_posted(spark: SparkSession, root: str) -> DataFrame:
 def ledger_totals_all_levels(spark: SparkSession, root: str) -> DataFrame:
     """Entries and amounts per month, account and source system, with every subtotal up to the grand total."""
     return R.totals_at_all_levels(read_table(spark, root, "ledger"))
+
+
+def distinct_codes_any_period(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """Store the feed's daily summaries and answer every span of months from them."""
+    path = summaries or new_work_dir(spark, "code_summaries")
+    store_daily_summaries(_feed(spark, root), path)
+    return distinct_codes_by_period(spark, path)
