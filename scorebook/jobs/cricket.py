@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.plans import cricket, cricket_tables
+from scorebook.plans import cricket, cricket_tables, standing
 from scorebook.plans.streaks import longest_streaks
 from scorebook.session import new_work_dir
 from scorebook.sources.sinks import write_season_reports
@@ -176,3 +176,8 @@ def live_season_leaderboard(spark: SparkSession, root: str, work: str | None = N
 def longest_fifty_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Every batter's longest run of consecutive innings of 50 or more."""
     return longest_streaks(cricket.innings_scorecard(*_inputs(spark, root)))
+
+
+def partnership_standing(spark: SparkSession, root: str) -> DataFrame:
+    """How high each batter stands in the network of partnerships, with partners and runs together."""
+    return standing.partnership_standing(standing.partner_links(partnership_runs(spark, root)))

@@ -13,6 +13,7 @@ from scorebook.plans import ledger as L
 from scorebook.plans import ledger_reports as R
 from scorebook.plans.account_history import account_versions, as_described_on
 from scorebook.plans.code_summaries import distinct_codes_by_period, store_daily_summaries
+from scorebook.plans.ledger_repair import repair_store
 from scorebook.plans.posting import ledger_after_posting as post_beside
 from scorebook.plans.setup import seed_reference_tables as seed_tables
 from scorebook.schemas import ACCOUNTS_TABLE
@@ -197,3 +198,9 @@ def distinct_codes_any_period(spark: SparkSession, root: str, summaries: str | N
     path = summaries or new_work_dir(spark, "code_summaries")
     store_daily_summaries(_feed(spark, root), path)
     return distinct_codes_by_period(spark, path)
+
+
+def repair_ledger_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write a repaired version of the stored batches, every entry once and numbered on from the ledger; return its entries."""
+    start = L.high_water_mark(read_table(spark, root, "ledger"))
+    return repair_store(read_table(spark, root, "ledger_store"), start, out or new_work_dir(spark, "repaired_ledger"))
