@@ -79,11 +79,17 @@ def source_tree() -> dict[str, Column]:
     return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
+def mix_weights() -> dict[tuple[str, ...], float]:
+    """Target weights in that tree: domains get 4, 3, 2 and 1 parts, English three times as much as another language."""
+    domains = {(f"domain {k}",): float(DOMAINS - k) for k in range(DOMAINS)}
+    return domains | {(*path, "en"): 3.0 for path in domains}
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Half the corpus' tokens, shared equally among domains, their languages and their sources."""
+    """Half the corpus' tokens, shared out by weight among domains and their languages, and equally among sources."""
     docs = _table(spark, root, "documents")
     rows = docs.select("doc_id", "lang", "source", F.ceil(F.octet_length("text") / 4).alias("tokens"))
-    mixed = mixing.mix(rows, source_tree(), share=0.5, tokens=F.coalesce("tokens", F.lit(0)), max_epochs=2)
+    mixed = mixing.mix(rows, source_tree(), 0.5, mix_weights(), tokens=F.coalesce("tokens", F.lit(0)), max_epochs=2)
     return mixed.select(
         "doc.doc_id", F.col("node")[0].alias("domain"), "doc.lang", "doc.source", "epoch", "tokens"
     )

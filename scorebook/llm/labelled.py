@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Texts taken for each label.  Longer texts than this many bytes are scored, but not learned from.
+from scorebook.llm.staging import staged
+
+#: Texts taken for each label, and bytes of all texts together.
 ROWS_PER_LABEL = 2000
-MOST_TEXT_BYTES = 200_000
+SAMPLE_BYTES = 32_000_000
 
 
 def labelled_sample(
@@ -18,12 +20,14 @@ def labelled_sample(
     label: str,
     may_learn: Column,
     rows_per_label: int = ROWS_PER_LABEL,
+    most_bytes: int = SAMPLE_BYTES,
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Texts, their labels (0 or 1), and weights that restore how frequent each label is.
 
     At most ``rows_per_label`` rows of each label, chosen by a hash of their id from
     all labelled rows for which ``may_learn`` (over ``doc_id``) holds; null labels,
-    ids and texts are left out.
+    ids and texts are left out.  Should these texts have more than ``most_bytes`` together,
+    the longest are left out until the rest fits.
     """
     known = labels.where(F.col(label).isin(0, 1) & may_learn).select("doc_id", F.col(label).alias("label"))
     totals = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
@@ -33,8 +37,13 @@ def labelled_sample(
     ]
     # At most 2 * rows_per_label ids: small enough for every task.
     picked = F.broadcast(chosen[0].unionByName(chosen[1]).distinct())
-    short = docs.select("doc_id", "text").where(F.octet_length("text") <= MOST_TEXT_BYTES)
-    rows = short.join(picked, "doc_id").select("doc_id", "label", "text").toArrow().sort_by("doc_id")
+    texts = docs.select("doc_id", "text", F.octet_length("text").alias("size")).where("text is not null")
+    found = staged(texts.join(picked, "doc_id"))
+    # One row per size: few, even if an id is repeated without end.
+    running = F.sum("bytes").over(Window.orderBy("size"))
+    sizes = found.groupBy("size").agg(F.sum("size").alias("bytes")).withColumn("so_far", running)
+    longest = sizes.where(F.col("so_far") <= most_bytes).agg(F.coalesce(F.max("size"), F.lit(-1))).first()[0]
+    rows = found.where(F.col("size") <= longest).select("doc_id", "label", "text").toArrow().sort_by("doc_id")
     values = rows["label"].to_numpy().astype(np.float32)
     weights = np.array([totals.get(0, 0), totals.get(1, 0)]) / np.maximum(np.bincount(values.astype(int), minlength=2), 1)
     weights = weights[values.astype(int)]

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.staging import staged
+from scorebook.session import new_work_dir
 
-#: Leaves are sent to all tasks when there are at most so many, and joined by a shuffle beyond.
-MOST_SENT_LEAVES = 10_000
+#: Rows of a leaf are divided into so many parts, so that a join by shuffle spreads a large leaf.
+PARTS = 32
 BIN_BITS = 12
 ORDER_BITS = 62
 
@@ -37,7 +38,7 @@ def mix(
     gives a row's value (null is a value of its own).  ``weights`` maps a node's path
     to its weight among its siblings; nodes without one weigh 1, and a weight of 0
     leaves a node out.  The budget is ``share`` of all tokens.  ``tokens`` measures a
-    row, by default a quarter of the UTF-8 bytes of ``text``, rounded up.
+    row, by default a quarter of the UTF-8 bytes of ``text``, rounded up; null counts as none.
 
     Returns ``doc`` (the row), the path ``node``, ``tokens`` and ``epoch``: a row
     appears once for each epoch that includes it.  A leaf stays within its budget, by
@@ -50,7 +51,7 @@ def mix(
     rows = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"),
         path.alias("node"),
-        tokens.cast("long").alias("tokens"),
+        F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens"),
         F.col(id_column).alias("id"),
     )
     sizes = staged(rows.select("node", "tokens", "id"))
@@ -69,9 +70,19 @@ def mix(
 
 def _in_order(rows: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     """Add each row's leaf, and its place in the order that is seeded for the leaf's last epoch."""
-    few = leaves.count() <= MOST_SENT_LEAVES
+    parts = _measured(leaves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    same = (F.col("node") == F.col("leaf")) & (F.pmod(F.hash("id"), F.lit(PARTS)) == F.col("part"))
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "id"), 64 - ORDER_BITS)
-    return rows.join(F.broadcast(leaves) if few else leaves, F.col("node") == F.col("leaf")).withColumn("order", order)
+    return rows.join(parts, same).drop("part").withColumn("order", order)
+
+
+def _measured(df: DataFrame) -> DataFrame:
+    """Write ``df`` and read it back, so that Spark knows its size and chooses the join by it.
+
+    Stored plainly, it takes about as much on disk as in memory."""
+    path = new_work_dir(df.sparkSession, "mix")
+    df.write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def leaf_budgets(
@@ -136,13 +147,12 @@ def _cuts(rows: DataFrame) -> DataFrame:
         running = Window.partitionBy("leaf").orderBy("bin")
         bins = binned.groupBy("leaf", "bin").agg(F.sum("tokens").alias("size"), F.first("room").alias("room"))
         full = bins.withColumn("until", F.sum("size").over(running)).where("until > room").groupBy("leaf")
-        cut = staged(
+        cut = _measured(
             full.agg(F.min(F.struct("bin", (F.col("room") - F.col("until") + F.col("size")).alias("room"))).alias("cut"))
         ).select(F.col("leaf").alias("of"), "cut")
-        few = cut.count() <= MOST_SENT_LEAVES
         rows = (
             rows.drop("room")
-            .join(F.broadcast(cut) if few else cut, (F.col("leaf") == F.col("of")) & (F.shiftright("order", width) == F.col("cut.bin")))
+            .join(cut, (F.col("leaf") == F.col("of")) & (F.shiftright("order", width) == F.col("cut.bin")))
             .select("leaf", "tokens", "order", F.col("cut.room").alias("room"))
         )
     used = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("order"))  # equal orders count together

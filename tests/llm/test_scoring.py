@@ -88,3 +88,12 @@ def test_offending_sentences_are_located(spark):
     for row in toxicity.score_toxicity(docs, model).collect():
         found = [row.doc.text[one.start : one.end] for one in row.sentences]
         assert found == (["You grob one"] if row.doc.doc_id % 2 else [])
+
+
+def test_sample_is_bounded_by_bytes(spark):
+    texts = [(k, "x" * size) for k, size in enumerate([5, 900, 20, 20, 30, 300_000])] + [(2, "again")]
+    docs = spark.createDataFrame([*texts, (9, None), (None, "y")], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as good").distinct()
+    for most, sizes in [(10**6, [5, 5, 20, 20, 30, 900, 300_000]), (1000, [5, 5, 20, 20, 30, 900]), (50, [5, 5, 20, 20]), (49, [5, 5]), (4, [])]:
+        found, values, weights = labelled_sample(docs, labels, "good", docs.doc_id >= 0, most_bytes=most)
+        assert sorted(len(text.as_py()) for text in found) == sizes and len(values) == len(weights) == len(sizes)
