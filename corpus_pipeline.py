@@ -58,8 +58,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out domains, languages and sources; no document is repeated."""
-    return mixing.mix(_with_key(docs), jobs.source_tree(), MIX_SHARE, id_column=ROW_KEY).select("doc.*").drop(ROW_KEY)
+    """Bring domains and languages near their target weights; no document is repeated."""
+    return mixing.mix(_with_key(docs), jobs.source_tree(), MIX_SHARE, jobs.mix_weights(), id_column=ROW_KEY).select("doc.*").drop(ROW_KEY)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
