@@ -15,6 +15,9 @@ from scorebook.functions.files import file_format, file_suffix
 from scorebook.functions.hashing import voucher_hash
 from scorebook.plans.ledger import classify, reject_reason
 
+# Target feed rows per task where rows are gathered by sale id.
+SALES_PER_TASK = 1_000_000
+
 
 def reject_counts_by_file(sales_feed: DataFrame) -> DataFrame:
     """Rejected rows per arrived file and reason."""
@@ -60,14 +63,21 @@ def sales_totals_by_code(sales_feed: DataFrame) -> DataFrame:
 def duplicate_sales(sales_feed: DataFrame) -> DataFrame:
     """Sale ids seen in more than one feed row, with their file and amount variety.
 
-    The repeated ids are found first, so only their rows take part in the distinct counts."""
+    The rows are dealt by sale id once, to as many tasks as they need, and sorted there: no task
+    keeps more with a longer feed.  Files and amounts are counted where they first occur."""
     sales = sales_feed.filter(F.col("trn_ref_id").isNotNull()).select("trn_ref_id", "source_file", "trn_amount")
-    repeated = sales.groupBy("trn_ref_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-    return sales.join(repeated, "trn_ref_id", "left_semi").groupBy("trn_ref_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct("trn_amount").alias("amounts"),
-    )
+    width = int(sales_feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(width, -(-sales_feed.count() // SALES_PER_TASK))
+    copies = F.count(F.lit(1)).over(Window.partitionBy("trn_ref_id"))
+    repeated = sales.repartition(tasks, "trn_ref_id").withColumn("copies", copies).filter(F.col("copies") > 1)
+
+    def first(c: str) -> Column:
+        place = F.row_number().over(Window.partitionBy("trn_ref_id", c).orderBy(c))
+        return F.col(c).isNotNull() & (place == 1)
+
+    return repeated.select("trn_ref_id", first("source_file").alias("file"), first("trn_amount").alias("amount")).groupBy(
+        "trn_ref_id"
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if("file").alias("files"), F.count_if("amount").alias("amounts"))
 
 
 def backdated_sales(sales_feed: DataFrame, days: int = 30) -> DataFrame:
