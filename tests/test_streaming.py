@@ -103,6 +103,18 @@ def test_rejects_of_a_file_in_two_batches_are_all_kept(spark, local_work):
     assert rejects.groupBy("file", "batch").count().orderBy("batch").collect() == [("a.parquet", 0, 5), ("a.parquet", 1, 5)]
 
 
+def test_each_batch_has_reject_folders_of_its_own(spark, local_work):
+    """So a repeated batch replaces one folder, not one for each file."""
+    accounts, sales, old = golden.ledger_frames(spark)
+    feed = sales.selectExpr("*", "explode(array('a.parquet', 'b.parquet')) as source_file", "timestamp'2024-01-01' as arrived_at")
+    store = LedgerStore(spark, f"{local_work}/batches", base=old)
+    paths = IngestPaths(f"{local_work}/ckpt", store.batches, f"{local_work}/rejects", f"{local_work}/skipped")
+    for batch, rows in ((0, feed), (1, feed), (1, feed.where("source_file = 'b.parquet'"))):
+        post_arrivals_batch(rows, batch, store, posting_accounts(accounts), paths)
+    found = sorted(os.path.relpath(path, paths.rejects) for path in glob.glob(f"{paths.rejects}/*/*=*"))
+    assert found == ["batch=0/file=a.parquet", "batch=0/file=b.parquet", "batch=1/file=b.parquet"]
+
+
 def test_saved_files_are_recovered_once(spark, local_work, monkeypatch):
     """Entries made up for the test, with text that CSV files are prone to change."""
     accounts, _, old = golden.ledger_frames(spark)
