@@ -59,3 +59,16 @@ def test_a_run_the_ledger_does_not_take_is_saved_and_stops_no_other(spark, workd
     assert sorted(row.txn_id for row in store.posted().collect()) == list(range(11, 23))
     assert [row[3:] for row in post("posted")[:3]] == [("posted", 7, 5, 6, low, low + 5) for low in (23, 29, 35)]
     assert spark.read.option("header", True).csv(f"{workdir}/posted/rejects").count() == 15
+
+
+def test_reject_folders_of_many_runs_are_written_by_several_tasks(spark, workdir):
+    accounts, sales, old = golden.ledger_frames(spark)
+    feed = sales.selectExpr("*", "'a.parquet' as source_file", "timestamp'2024-01-01' as arrived_at").coalesce(1)
+    requests = spark.createDataFrame(
+        [(f"e{k}", 0, "a.parquet", "started", AT) for k in range(20)],
+        "event_id string, record_no int, file_key string, status string, event_time timestamp",
+    ).coalesce(1)
+    store = LedgerStore(spark, f"{workdir}/batches", base=old)
+    post_requested_files(requests, feed, accounts, store, f"{workdir}/rejects", f"{workdir}/dead")
+    files = spark.read.option("header", True).csv(f"{workdir}/rejects").selectExpr("event_id", "_metadata.file_name as name").distinct().collect()
+    assert len(files) == 20 and len({row["name"] for row in files}) > 1
