@@ -7,6 +7,7 @@ from oracle import data_dir
 
 from scorebook.jobs import ledger as jobs
 from scorebook.plans.posting import post_requested_files
+from scorebook.plans.runs import RunsRefused, store_runs
 from scorebook.sources.ledger_store import LedgerStore
 from scorebook.sources.tables import read_table
 
@@ -72,3 +73,17 @@ def test_reject_folders_of_many_runs_are_written_by_several_tasks(spark, workdir
     post_requested_files(requests, feed, accounts, store, f"{workdir}/rejects", f"{workdir}/dead")
     files = spark.read.option("header", True).csv(f"{workdir}/rejects").selectExpr("event_id", "_metadata.file_name as name").distinct().collect()
     assert len(files) == 20 and len({row["name"] for row in files}) > 1
+
+
+def test_refused_runs_are_found_once_and_kept(spark, workdir):
+    entries = spark.createDataFrame([(k + 1, "abc"[k // 2]) for k in range(6)], "txn_id long, file string")
+
+    def write(rows):
+        bad = rows.where("file = 'b'")
+        if not bad.isEmpty():
+            raise RunsRefused(bad)
+
+    stored, saved = store_runs(entries, ["file"], write, f"{workdir}/dead")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "a"), (3, "c"), (4, "c")]
+    assert sorted(row.txn_id for row in saved.collect()) == [3, 4]
+    assert any("refused_runs" in path for path in saved.inputFiles())
